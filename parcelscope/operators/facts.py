@@ -14,6 +14,8 @@ No join here is a cross, range or nested-loop join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +65,13 @@ def wrong_sorted(issue_parcel: DataFrame, policy: Policy = DEFAULT) -> DataFrame
     day or several, give one row. The filter is pushed into the Parquet scan and
     the de-duplication is a partial aggregate before its shuffle.
     """
+    # De-duplicating on (waybill, site) alone leaves the set hash-partitioned on
+    # the keys arrival facts join it on, so that join adds no shuffle.
     return (
         issue_parcel.where(F.col("type") == policy.missort_type)
-        .select("waybill", "site", F.col("type").alias("issue_type"))
+        .select("waybill", "site")
         .distinct()
+        .withColumn("issue_type", F.lit(policy.missort_type))
     )
 
 
@@ -208,3 +213,16 @@ def delivery_facts(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
 def staged_wrong_sorted(t: Tables, policy: Policy = DEFAULT, name: str = "wrong_sorting_table") -> DataFrame:
     """The mis-sort set, staged once as a session view for every job of the run."""
     return stage(wrong_sorted(t.issue_parcel, policy), name)
+
+
+def restrict_period(t: Tables, lo: dt.date, hi: dt.date) -> Tables:
+    """Keep arrivals and delivery attempts dated in [lo, hi]; leave every other table whole.
+
+    A parcel that arrived in the period may be signed for, returned or given an
+    issue scan after it, and those scans still count. The date filters reach the
+    Parquet scans (and prune date-partitioned folders).
+    """
+    return t.with_tables(
+        arrival=t.arrival.where(F.col("arrival_date").between(F.lit(lo), F.lit(hi))),
+        delivery=t.delivery.where(F.col("delivery_date").between(F.lit(lo), F.lit(hi))),
+    )

@@ -88,3 +88,80 @@ def bonus_ledger(spark: SparkSession, location: str, policy: Policy = DEFAULT) -
     """Build the daily bonus ledger and publish it as the ledger table."""
     ledger = ledger_of(load_tables(spark, location), policy)
     return publish(ledger, f"{run_dir(spark, location)}/bonus_ledger")
+
+
+# ---- ledger variants ------------------------------------------------------
+
+
+def delivery_sla_weekend(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """SASC ledger rows with Saturday arrivals at type-D2 sites due on Monday."""
+    p = policy.with_(weekend_by_site_type=True)
+    return bonus.sasc_bonus(facts.arrival_facts(load_tables(spark, location), p), p)
+
+
+def pending_return_grace(
+    spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Vendor-return rows where an unreturned parcel at most seven days old on ``as_of`` is on time."""
+    p = policy.with_(pending_return_grace=True, as_of=as_of)
+    return bonus.vendor_return_bonus(facts.arrival_facts(load_tables(spark, location), p), p)
+
+
+def extended_hold_returns(
+    spark: SparkSession, location: str, hold_days: int = 30, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Vendor-return rows measuring exempt senders against their hold period."""
+    p = policy.with_(exempt_hold_days=hold_days)
+    return bonus.vendor_return_bonus(facts.arrival_facts(load_tables(spark, location), p), p)
+
+
+def bonus_ledger_deduped(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """The ledger with repeated signature, return and sender rows reduced to one per join key."""
+    return ledger_of(load_tables(spark, location), policy.with_(dedupe_scans=True))
+
+
+def bonus_ledger_period(
+    spark: SparkSession,
+    location: str,
+    lo: dt.date = dt.date(2023, 7, 1),
+    hi: dt.date = dt.date(2023, 7, 31),
+    policy: Policy = DEFAULT,
+) -> DataFrame:
+    """The ledger of a reporting period; later scans of the period's parcels still count."""
+    t = facts.restrict_period(load_tables(spark, location), lo, hi)
+    return ledger_of(t, policy)
+
+
+# ---- monthly views --------------------------------------------------------
+
+
+def monthly_site_bonus(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.monthly_site_bonus(ledger_of(load_tables(spark, location), policy))
+
+
+def site_ranking(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.site_ranking(monthly_site_bonus(spark, location, policy))
+
+
+def top_sites(spark: SparkSession, location: str, n: int = 20, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.top_sites(monthly_site_bonus(spark, location, policy), n)
+
+
+def bottom_sites(spark: SparkSession, location: str, n: int = 20, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.bottom_sites(monthly_site_bonus(spark, location, policy), n)
+
+
+def month_over_month_payout(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.month_over_month_payout(monthly_site_bonus(spark, location, policy))
+
+
+def rank_movement(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.rank_movement(site_ranking(spark, location, policy))
+
+
+def month_to_date_payout(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.month_to_date_payout(ledger_of(load_tables(spark, location), policy))
+
+
+def payout_breakdown_monthly(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return ranking.payout_breakdown_monthly(ledger_of(load_tables(spark, location), policy))

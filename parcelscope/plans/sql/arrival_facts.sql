@@ -1,34 +1,25 @@
 -- Arrival facts: every arrival row scored for same-day collection and on-time return.
-WITH missorted AS (
-    SELECT DISTINCT waybill, site, type AS issue_type
-    FROM issue_parcel
-    WHERE type = 'Wrong Sorting'
-)
+-- uses: arrival_matches
 SELECT
-    a.waybill,
-    a.arrival_date,
-    a.site_name,
-    s.signed_time,
-    CASE WHEN a.cod > 0 THEN 'COD' ELSE 'Prepaid' END AS parcel_type,
-    CAST(CASE WHEN w.issue_type = 'Wrong Sorting' THEN 1 ELSE 0 END AS INTEGER) AS wrong_sorting_flag,
+    waybill,
+    arrival_date,
+    site_name,
+    signed_time,
+    CASE WHEN cod > 0 THEN 'COD' ELSE 'Prepaid' END AS parcel_type,
+    CAST(CASE WHEN issue_type = 'Wrong Sorting' THEN 1 ELSE 0 END AS INTEGER) AS wrong_sorting_flag,
     CAST(CASE
-        WHEN st.type = 'D2' AND dayofweek(a.arrival_date) <> 6
-             AND date_diff('day', a.arrival_date, s.scan_date) <= 1 THEN 1
-        WHEN st.site = 'D2' AND dayofweek(a.arrival_date) = 6
-             AND date_diff('day', a.arrival_date, s.scan_date) <= 2 THEN 1
-        WHEN st.site <> 'D2' AND s.scan_date = a.arrival_date THEN 1
+        WHEN site_type = 'D2' AND dayofweek(arrival_date) <> 6
+             AND date_diff('day', arrival_date, signed_date) <= 1 THEN 1
+        WHEN site_key = 'D2' AND dayofweek(arrival_date) = 6
+             AND date_diff('day', arrival_date, signed_date) <= 2 THEN 1
+        WHEN site_key <> 'D2' AND signed_date = arrival_date THEN 1
         ELSE 0 END AS INTEGER) AS sasc,
-    CAST(CASE WHEN s.signed_time IS NULL
-               AND date_diff('day', a.arrival_date, r.return_date) <= 7 THEN 1 ELSE 0 END AS INTEGER) AS ontime_return,
-    CAST(CASE WHEN se.sender IN ('OPAY', 'FAIRMONEY', 'KUDA', 'CARBON', 'OPAY AGENT') THEN 1 ELSE 0 END AS INTEGER)
+    CAST(CASE WHEN signed_time IS NULL
+               AND date_diff('day', arrival_date, return_date) <= 7 THEN 1 ELSE 0 END AS INTEGER) AS ontime_return,
+    CAST(CASE WHEN sender IN ('OPAY', 'FAIRMONEY', 'KUDA', 'CARBON', 'OPAY AGENT') THEN 1 ELSE 0 END AS INTEGER)
         AS sender_flag,
     CAST(1 AS INTEGER) AS arrived_volume,
-    CASE WHEN a.waybill LIKE '%E' OR a.waybill LIKE '%ES' THEN 'ECONOMY' ELSE 'STANDARD' END AS shipment_type,
-    CAST(CASE WHEN s.scan_date IS NULL THEN 1 ELSE 0 END AS INTEGER) AS return_vol,
-    CAST(CASE WHEN a.site_name = r.pickup_site THEN 1 ELSE 0 END AS INTEGER) AS pickupsite_flag
-FROM arrival a
-LEFT JOIN signed_scans s ON s.waybill = a.waybill AND s.site = a.site_name
-LEFT JOIN missorted w ON w.waybill = a.waybill AND w.site = a.site_name
-LEFT JOIN site st ON st.site = a.site_name
-LEFT JOIN return_scans r ON r.waybill = a.waybill AND r.site = a.site_name
-LEFT JOIN sender se ON se.waybill = a.waybill
+    CASE WHEN waybill LIKE '%E' OR waybill LIKE '%ES' THEN 'ECONOMY' ELSE 'STANDARD' END AS shipment_type,
+    CAST(CASE WHEN signed_date IS NULL THEN 1 ELSE 0 END AS INTEGER) AS return_vol,
+    CAST(CASE WHEN site_name = pickup_site THEN 1 ELSE 0 END AS INTEGER) AS pickupsite_flag
+FROM arrival_matches
