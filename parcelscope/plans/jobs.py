@@ -13,8 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import bonus, facts, ranking
-from parcelscope.policy import DEFAULT, Policy
+from parcelscope.operators import approx, bonus, facts, kpi_views, operations, quality, ranking
+from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir
 from parcelscope.sources.tables import Tables, load_tables
 
@@ -165,3 +165,169 @@ def month_to_date_payout(spark: SparkSession, location: str, policy: Policy = DE
 
 def payout_breakdown_monthly(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     return ranking.payout_breakdown_monthly(ledger_of(load_tables(spark, location), policy))
+
+
+# ---- KPI counts and views -------------------------------------------------
+
+
+def counts_of(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
+    """Daily hits, totals and bonus volumes of every KPI, each fact set built once."""
+    af, df = _facts(t, policy)
+    return bonus.kpi_counts(af, df, policy)
+
+
+def kpi_daily_rates(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return bonus.kpi_daily_rates(counts_of(load_tables(spark, location), policy))
+
+
+def site_daily_scorecard(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return kpi_views.site_daily_scorecard(ledger_of(load_tables(spark, location), policy))
+
+
+def site_month_kpi_rates(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return kpi_views.site_month_kpi_rates(counts_of(load_tables(spark, location), policy))
+
+
+def kpi_anomalies(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return kpi_views.kpi_anomalies(ledger_of(load_tables(spark, location), policy))
+
+
+def payout_target_sensitivity(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return kpi_views.payout_target_sensitivity(counts_of(load_tables(spark, location), policy), policy)
+
+
+def configurable_bonus_ledger(
+    spark: SparkSession, location: str, targets: dict[str, Target] | None = None, policy: Policy = DEFAULT
+) -> DataFrame:
+    """The ledger with caller-set target (whole percent) and unit pay per KPI label."""
+    return kpi_views.configurable_ledger(counts_of(load_tables(spark, location), policy), targets, policy)
+
+
+def site_type_kpi_comparison(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    t = load_tables(spark, location)
+    return kpi_views.site_type_kpi_comparison(counts_of(t, policy), t.site)
+
+
+def weekday_sla_profile(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.weekday_sla_profile(load_tables(spark, location), policy)
+
+
+def rolling_7day_collection_rate(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    t = load_tables(spark, location)
+    return operations.rolling_7day_collection_rate(facts.delivery_facts(t, policy), policy)
+
+
+def cod_value_band_collection(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.cod_value_band_collection(load_tables(spark, location), policy)
+
+
+def sla_breach_list(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.sla_breach_list(load_tables(spark, location), policy)
+
+
+def late_return_list(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.late_return_list(load_tables(spark, location), policy)
+
+
+# ---- data quality ---------------------------------------------------------
+
+
+def input_checks(spark: SparkSession, location: str) -> DataFrame:
+    """Validate the declared schemas, then count not-null, key and orphan-waybill breaches."""
+    return quality.input_checks(load_tables(spark, location, validate=True))
+
+
+def repeated_scan_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.repeated_scan_report(load_tables(spark, location))
+
+
+def scan_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return quality.scan_anomalies(load_tables(spark, location))
+
+
+def unknown_sites(spark: SparkSession, location: str) -> DataFrame:
+    return quality.unknown_sites(load_tables(spark, location))
+
+
+def exempt_sender_variants(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return quality.exempt_sender_variants(load_tables(spark, location).sender, policy)
+
+
+def payment_type_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    return quality.payment_type_conflicts(load_tables(spark, location))
+
+
+# ---- operations -----------------------------------------------------------
+
+
+def site_daily_volumes(spark: SparkSession, location: str) -> DataFrame:
+    return operations.site_daily_volumes(load_tables(spark, location))
+
+
+def issue_type_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return operations.issue_type_breakdown(load_tables(spark, location).issue_parcel)
+
+
+def cod_cash_collected(spark: SparkSession, location: str) -> DataFrame:
+    return operations.cod_cash_collected(load_tables(spark, location))
+
+
+def open_runsheet_items(spark: SparkSession, location: str) -> DataFrame:
+    return operations.open_runsheet_items(load_tables(spark, location))
+
+
+def first_attempt_success(spark: SparkSession, location: str) -> DataFrame:
+    return operations.first_attempt_success(load_tables(spark, location))
+
+
+def missort_rate_by_site(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.missort_rate_by_site(load_tables(spark, location), policy)
+
+
+def missort_reroutes(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    return operations.missort_reroutes(load_tables(spark, location), policy)
+
+
+def parcel_lifecycle(spark: SparkSession, location: str) -> DataFrame:
+    return operations.parcel_lifecycle(load_tables(spark, location))
+
+
+def current_parcel_status(spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
+    return operations.current_parcel_status(load_tables(spark, location), as_of)
+
+
+def signature_lag_histogram(spark: SparkSession, location: str) -> DataFrame:
+    return operations.signature_lag_histogram(load_tables(spark, location))
+
+
+def return_backlog_aging(spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
+    return operations.return_backlog_aging(load_tables(spark, location), as_of)
+
+
+def exempt_sender_holds(
+    spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of, policy: Policy = DEFAULT
+) -> DataFrame:
+    return operations.exempt_sender_holds(load_tables(spark, location), as_of, policy=policy)
+
+
+def sender_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    return operations.sender_scorecard(load_tables(spark, location))
+
+
+# ---- approximate and sampled ----------------------------------------------
+
+
+def approx_daily_distinct_parcels(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_daily_distinct_parcels(load_tables(spark, location))
+
+
+def approx_signature_lag_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_signature_lag_quantiles(load_tables(spark, location))
+
+
+def approx_top_senders(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    return approx.approx_top_senders(load_tables(spark, location), n)
+
+
+def audit_sample(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
+    return approx.audit_sample(load_tables(spark, location).arrival, seed)
