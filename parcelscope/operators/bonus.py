@@ -86,10 +86,13 @@ def _expand(grouped: DataFrame, entries: Sequence[tuple[str, Column, Column, Col
     )
 
 
-def arrival_kpi_counts(
-    arrival_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = ARRIVAL_KPIS
-) -> DataFrame:
-    """SASC and vendor-return hits, totals and bonus volumes per site and arrival day."""
+def arrival_sums(arrival_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = ARRIVAL_KPIS) -> DataFrame:
+    """Additive SASC and vendor-return sums per site and arrival day.
+
+    Columns: site, kpi_date and, per requested KPI, the population size (n_),
+    the hits (h_) and the prepaid hits that earn pay (v_). The sums add up over
+    any split of the fact rows, which is what lets a stream maintain them.
+    """
     unknown = set(kpis) - set(ARRIVAL_KPIS)
     if unknown:
         raise ValueError(f"not arrival KPIs: {sorted(unknown)}")
@@ -100,34 +103,43 @@ def arrival_kpi_counts(
     if len(kpis) == 1:
         facts = facts.where(sasc_pop if kpis[0] == SASC else ret_pop)
     aggs = []
-    entries = []
     if SASC in kpis:
         aggs += [
             _count_if(sasc_pop).alias("n_sasc"),
             _sum_if(sasc_pop, F.col("sasc")).alias("h_sasc"),
             _count_if(sasc_pop & prepaid & (F.col("sasc") == 1)).alias("v_sasc"),
         ]
-        entries.append((SASC, F.col("h_sasc"), F.col("n_sasc"), F.col("v_sasc"), F.col("n_sasc") > 0))
     if VENDOR_RETURN in kpis:
         aggs += [
             _count_if(ret_pop).alias("n_ret"),
             _sum_if(ret_pop, F.col("ontime_return")).alias("h_ret"),
             _count_if(ret_pop & prepaid & (F.col("ontime_return") == 1)).alias("v_ret"),
         ]
+    return facts.groupBy(F.col("site_name").alias("site"), F.col("arrival_date").alias("kpi_date")).agg(*aggs)
+
+
+def arrival_counts_from_sums(sums: DataFrame) -> DataFrame:
+    """KPI count rows from ``arrival_sums``; a KPI with an empty population gives no row."""
+    entries = []
+    if "n_sasc" in sums.columns:
+        entries.append((SASC, F.col("h_sasc"), F.col("n_sasc"), F.col("v_sasc"), F.col("n_sasc") > 0))
+    if "n_ret" in sums.columns:
         entries.append((VENDOR_RETURN, F.col("h_ret"), F.col("n_ret"), F.col("v_ret"), F.col("n_ret") > 0))
-    entries.sort(key=lambda e: KPI_LABELS.index(e[0]))
-    grouped = facts.groupBy(F.col("site_name").alias("site"), F.col("arrival_date").alias("kpi_date")).agg(*aggs)
-    return _expand(grouped, entries)
+    return _expand(sums, entries)
 
 
-def delivery_kpi_counts(
-    delivery_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = DELIVERY_KPIS
+def arrival_kpi_counts(
+    arrival_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = ARRIVAL_KPIS
 ) -> DataFrame:
-    """COD, prepaid and open-runsheet hits, totals and bonus volumes per site and day.
+    """SASC and vendor-return hits, totals and bonus volumes per site and arrival day."""
+    return arrival_counts_from_sums(arrival_sums(arrival_facts, policy, kpis))
 
-    The open-runsheet bonus volume is the day's standard prepaid collections:
-    NULL when the site had no standard prepaid attempt that day, 0 when it had
-    some but collected none.
+
+def delivery_sums(delivery_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = DELIVERY_KPIS) -> DataFrame:
+    """Additive COD, prepaid and open-runsheet sums per site and delivery day.
+
+    n_cod/h_cod and n_pre/h_pre are standard COD and prepaid attempts and
+    collections; n_all/h_or all attempts and closed ones.
     """
     unknown = set(kpis) - set(DELIVERY_KPIS)
     if unknown:
@@ -139,20 +151,38 @@ def delivery_kpi_counts(
     if OPEN_RUNSHEET not in kpis:
         facts = facts.where(std)
     aggs = []
-    entries = []
     if COD in kpis:
         aggs += [_count_if(cod).alias("n_cod"), _sum_if(cod, F.col("cr")).alias("h_cod")]
-        entries.append((COD, F.col("h_cod"), F.col("n_cod"), F.col("h_cod"), F.col("n_cod") > 0))
     if PREPAID in kpis or OPEN_RUNSHEET in kpis:
         aggs += [_count_if(pre).alias("n_pre"), _sum_if(pre, F.col("cr")).alias("h_pre")]
+    if OPEN_RUNSHEET in kpis:
+        aggs += [F.count(F.lit(1)).cast("long").alias("n_all"), F.sum("runsheet_closed").cast("long").alias("h_or")]
+    return facts.groupBy("site", F.col("delivery_date").alias("kpi_date")).agg(*aggs)
+
+
+def delivery_counts_from_sums(sums: DataFrame, kpis: Sequence[str] = DELIVERY_KPIS) -> DataFrame:
+    """KPI count rows of ``kpis`` from ``delivery_sums``.
+
+    The open-runsheet bonus volume is the day's standard prepaid collections:
+    NULL when the site had no standard prepaid attempt that day, 0 when it had
+    some but collected none.
+    """
+    entries = []
+    if COD in kpis:
+        entries.append((COD, F.col("h_cod"), F.col("n_cod"), F.col("h_cod"), F.col("n_cod") > 0))
     if PREPAID in kpis:
         entries.append((PREPAID, F.col("h_pre"), F.col("n_pre"), F.col("h_pre"), F.col("n_pre") > 0))
     if OPEN_RUNSHEET in kpis:
-        aggs += [F.count(F.lit(1)).alias("n_all"), F.sum("runsheet_closed").cast("long").alias("h_or")]
         base = F.when(F.col("n_pre") > 0, F.col("h_pre"))
         entries.append((OPEN_RUNSHEET, F.col("h_or"), F.col("n_all"), base, F.col("n_all") > 0))
-    grouped = facts.groupBy("site", F.col("delivery_date").alias("kpi_date")).agg(*aggs)
-    return _expand(grouped, entries)
+    return _expand(sums, entries)
+
+
+def delivery_kpi_counts(
+    delivery_facts: DataFrame, policy: Policy = DEFAULT, kpis: Sequence[str] = DELIVERY_KPIS
+) -> DataFrame:
+    """COD, prepaid and open-runsheet hits, totals and bonus volumes per site and day."""
+    return delivery_counts_from_sums(delivery_sums(delivery_facts, policy, kpis), kpis)
 
 
 def kpi_counts(arrival_facts: DataFrame, delivery_facts: DataFrame, policy: Policy = DEFAULT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,19 +82,32 @@ def check_schema(table: str, stored: T.StructType) -> None:
 def read_table(spark: SparkSession, location: str, table: str, validate: bool = True) -> DataFrame:
     """Scan one stored table with its declared schema.
 
-    With ``validate`` the Parquet footer is checked first, so a mistyped export
-    fails here with a clear message instead of deep inside a job. The scan itself
-    uses the declared schema, so only declared columns are ever read.
+    With ``validate`` the stored schema (from the Parquet footers) is checked
+    first, so a mistyped export fails here with a clear message instead of deep
+    inside a job. Either way only the declared columns are ever read.
     """
     path = table_path(location, table)
+    columns = [f.name for f in SCHEMAS[table].fields]
     if validate:
-        check_schema(table, spark.read.parquet(path).schema)
+        stored = spark.read.parquet(path)
+        check_schema(table, stored.schema)
+        return stored.select(*columns)
     return spark.read.schema(nullable_schema(table)).parquet(path)
 
 
 def load_tables(spark: SparkSession, location: str, validate: bool = True) -> Tables:
-    """Scan the eight tables stored under ``location`` (``<location>/<table>.parquet``)."""
-    return Tables(**{attr: read_table(spark, location, name, validate) for name, attr in TABLE_ATTRS.items()})
+    """Scan the eight tables stored under ``location`` (``<location>/<table>.parquet``).
+
+    The eight footer reads that validation needs run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLE_ATTRS)) as pool:
+        frames = dict(
+            zip(
+                TABLE_ATTRS.values(),
+                pool.map(lambda name: read_table(spark, location, name, validate), TABLE_ATTRS),
+            )
+        )
+    return Tables(**frames)
 
 
 def tables_from_frames(frames: Mapping[str, DataFrame]) -> Tables:
