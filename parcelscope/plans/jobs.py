@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, facts, kpi_views, operations, quality, ranking
+from parcelscope.operators import approx, bonus, facts, kpi_views, models, operations, quality, ranking
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir
 from parcelscope.sources.tables import Tables, load_tables
@@ -331,3 +331,23 @@ def approx_top_senders(spark: SparkSession, location: str, n: int = 10) -> DataF
 
 def audit_sample(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
     return approx.audit_sample(load_tables(spark, location).arrival, seed)
+
+
+# ---- models ---------------------------------------------------------------
+
+
+def site_kpi_clusters(spark: SparkSession, location: str, k: int = 4, policy: Policy = DEFAULT) -> DataFrame:
+    """Peer clusters of sites by their monthly KPI profile."""
+    rates = kpi_views.site_month_kpi_rates(counts_of(load_tables(spark, location), policy))
+    return models.site_kpi_clusters(rates, k)
+
+
+def arrival_volume_forecast(spark: SparkSession, location: str, horizon: int = 14) -> DataFrame:
+    """Each site's forecast daily arrivals for the ``horizon`` days after the data ends."""
+    return models.forecast_arrivals(models.daily_arrivals(load_tables(spark, location).arrival), horizon)
+
+
+def sla_breach_model(spark: SparkSession, location: str, holdout_days: int = 14, policy: Policy = DEFAULT) -> DataFrame:
+    """Breach probabilities of the last ``holdout_days`` days' arrivals from a model of the days before."""
+    scored, _ = models.sla_breach_model(load_tables(spark, location), policy, holdout_days)
+    return scored
