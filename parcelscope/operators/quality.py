@@ -69,7 +69,7 @@ def input_checks(t: Tables) -> DataFrame:
         counts = [
             F.struct(
                 F.lit(f"not_null:{c}").alias("check"),
-                F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long").alias("violations"),
+                F.coalesce(F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0)).cast("long").alias("violations"),
             )
             for c in required
         ]
