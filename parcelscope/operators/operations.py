@@ -365,10 +365,15 @@ def exempt_sender_holds(
     t: Tables, as_of: dt.date = DEFAULT.as_of, hold_days: int = 30, policy: Policy = DEFAULT
 ) -> DataFrame:
     """Exempt senders' parcels held beyond their hold on ``as_of``: no signature or return by then."""
+    # The least exempt name per parcel, taken as the least position in the
+    # names' code-point order so the aggregate stays a hash aggregate.
+    ordered = sorted(policy.exempt_senders)
+    position = F.array_position(F.array(*[F.lit(n) for n in ordered]), F.col("sender"))
     exempt = (
         t.sender.where(F.col("sender").isin(*policy.exempt_senders))
         .groupBy("waybill")
-        .agg(F.min("sender").alias("sender"))
+        .agg(F.min(position).alias("position"))
+        .select("waybill", F.element_at(F.array(*[F.lit(n) for n in ordered]), F.col("position").cast("int")).alias("sender"))
     )
     first = (
         t.arrival.where(F.col("arrival_date") <= F.lit(as_of))
