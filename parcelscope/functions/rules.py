@@ -88,6 +88,73 @@ def sasc_flag(
     )
 
 
+# Reasons ``sasc_reason`` gives; the first three are the ones that pass.
+SASC_PASS_REASONS = ("next_day", "saturday_allowance", "same_day")
+SASC_FAIL_REASONS = ("unsigned", "site_not_listed", "outside_allowance")
+
+
+def sasc_reason(
+    site_key: Column, site_type: Column, arrived: Column, signed: Column, policy: Policy
+) -> Column:
+    """Which branch of ``sasc_flag`` decided a fact row, as a label.
+
+    Passing rows name the allowance that covered them; failing rows say why
+    none did: no signature, a site not on record, or a signature outside every
+    allowance that applies. ``sasc_flag`` is 1 exactly when the label is one of
+    ``SASC_PASS_REASONS``.
+    """
+    lag = days_between(signed, arrived)
+    sat = is_saturday(arrived)
+    next_day = site_type == policy.next_day_site_type
+    if policy.weekend_by_site_type:
+        passing = (
+            F.when(next_day & ~sat & (lag <= policy.next_day_allowance), F.lit("next_day"))
+            .when(next_day & sat & (lag <= policy.saturday_allowance), F.lit("saturday_allowance"))
+            .when(site_key.isNotNull() & ~F.coalesce(next_day, F.lit(False)) & (lag == 0), F.lit("same_day"))
+        )
+    else:
+        named = site_key == policy.next_day_site_name
+        passing = (
+            F.when(next_day & ~sat & (lag <= policy.next_day_allowance), F.lit("next_day"))
+            .when(named & sat & (lag <= policy.saturday_allowance), F.lit("saturday_allowance"))
+            .when((site_key != policy.next_day_site_name) & (signed == arrived), F.lit("same_day"))
+        )
+    return (
+        passing.when(signed.isNull(), F.lit("unsigned"))
+        .when(site_key.isNull(), F.lit("site_not_listed"))
+        .otherwise(F.lit("outside_allowance"))
+    )
+
+
+# Reasons ``return_reason`` gives; the first two are the ones that pass.
+RETURN_PASS_REASONS = ("returned_on_time", "pending_within_grace")
+RETURN_FAIL_REASONS = ("signed", "not_returned", "returned_late")
+
+
+def return_reason(
+    signed_time: Column,
+    arrived: Column,
+    returned: Column,
+    policy: Policy,
+    exempt: Column | None = None,
+) -> Column:
+    """Which branch of ``ontime_return_flag`` decided a fact row, as a label.
+
+    ``ontime_return_flag`` is 1 exactly when the label is one of
+    ``RETURN_PASS_REASONS``.
+    """
+    limit: Column = F.lit(policy.return_days)
+    if policy.exempt_hold_days is not None and exempt is not None:
+        limit = F.when(exempt == 1, F.lit(policy.exempt_hold_days)).otherwise(limit)
+    out = F.when(signed_time.isNotNull(), F.lit("signed")).when(
+        days_between(returned, arrived) <= limit, F.lit("returned_on_time")
+    )
+    if policy.pending_return_grace:
+        pending = returned.isNull() & (days_between(F.lit(policy.as_of), arrived) <= policy.return_days)
+        out = out.when(pending, F.lit("pending_within_grace"))
+    return out.when(returned.isNull(), F.lit("not_returned")).otherwise(F.lit("returned_late"))
+
+
 def ontime_return_flag(
     signed_time: Column,
     arrived: Column,

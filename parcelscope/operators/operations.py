@@ -339,6 +339,57 @@ def late_return_list(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     )
 
 
+def parcel_sla_audit_trail(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
+    """Every arrival fact row with the reasons behind its two scored flags, for disputes.
+
+    One row per arrival fact row (repeats multiply exactly as the facts do), in
+    the same join plan as the facts, so a site disputing a parcel sees the very
+    row that was paid or not. Columns: waybill, site, arrival_date, site_type
+    ('MISSING' for a site not on record), signed_date, sign_lag_days, in_sasc_kpi,
+    sasc, sasc_reason, sender, sender_flag, return_date, return_lag_days,
+    in_return_kpi, ontime_return, return_reason. The ``in_*_kpi`` columns say
+    whether the row counts toward that KPI at all (mis-sorted, economy and
+    pickup-site parcels are left out of SASC; signed, economy and exempt-sender
+    parcels out of vendor return).
+    """
+    cols = facts.arrival_flag_columns(policy)
+    m = facts.arrival_matches(t, policy).select(
+        "waybill",
+        "site_name",
+        "arrival_date",
+        "site_key",
+        "site_type",
+        "signed_time",
+        "signed_date",
+        "sender",
+        "return_date",
+        *[cols[c].alias(c) for c in ("sasc", "ontime_return", "sender_flag", "wrong_sorting_flag", "shipment_type", "pickupsite_flag")],
+        rules.sasc_reason(F.col("site_key"), F.col("site_type"), F.col("arrival_date"), F.col("signed_date"), policy).alias(
+            "sasc_reason"
+        ),
+    )
+    return m.select(
+        "waybill",
+        F.col("site_name").alias("site"),
+        "arrival_date",
+        site_type_label(F.col("site_key"), F.col("site_type")).alias("site_type"),
+        "signed_date",
+        F.datediff("signed_date", "arrival_date").cast("int").alias("sign_lag_days"),
+        rules.flag(sasc_population(policy)).alias("in_sasc_kpi"),
+        "sasc",
+        "sasc_reason",
+        "sender",
+        "sender_flag",
+        "return_date",
+        F.datediff("return_date", "arrival_date").cast("int").alias("return_lag_days"),
+        rules.flag(return_population(policy)).alias("in_return_kpi"),
+        "ontime_return",
+        rules.return_reason(
+            F.col("signed_time"), F.col("arrival_date"), F.col("return_date"), policy, exempt=F.col("sender_flag")
+        ).alias("return_reason"),
+    )
+
+
 def return_backlog_aging(t: Tables, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
     """Parcels still at a site on ``as_of`` (neither signed for nor returned there), by age bucket."""
     held = (

@@ -229,6 +229,11 @@ def late_return_list(spark: SparkSession, location: str, policy: Policy = DEFAUL
     return operations.late_return_list(load_tables(spark, location), policy)
 
 
+def parcel_sla_audit_trail(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Every arrival fact row with the rule that scored its SASC and vendor-return flags."""
+    return operations.parcel_sla_audit_trail(load_tables(spark, location), policy)
+
+
 # ---- data quality ---------------------------------------------------------
 
 

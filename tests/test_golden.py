@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.operators import bonus, facts, ranking
+from parcelscope.operators import bonus, facts, operations, ranking
 from parcelscope.plans import jobs
 from parcelscope.policy import DEFAULT
 from parcelscope.sources import schema as S
@@ -225,3 +225,59 @@ def test_exact_rounding_matches_fractions(spark):
         pct = int(exact * 100 + Fraction(1, 2))
         for t in (50, 85, 95, 98):
             assert getattr(r, f"g{t}") == (pct >= t)
+
+
+def _reasons(df) -> dict[str, set[tuple[str, str]]]:
+    out: dict[str, set[tuple[str, str]]] = {}
+    for r in df.select("waybill", "sasc_reason", "return_reason").collect():
+        out.setdefault(r.waybill, set()).add((r.sasc_reason, r.return_reason))
+    return out
+
+
+def test_audit_trail_reasons(golden):
+    got = _reasons(operations.parcel_sla_audit_trail(golden))
+    assert got["ARR01"] == {("same_day", "signed")}
+    assert got["ARR03"] == {("outside_allowance", "signed")}
+    assert got["ARR05"] == {("unsigned", "not_returned")}
+    assert got["ARR06"] == {("unsigned", "returned_on_time")}
+    assert got["ARR07"] == {("unsigned", "returned_late")}
+    assert got["ARR08"] == {("next_day", "signed")}
+    assert got["ARR09"] == {("next_day", "signed")}
+    assert got["ARR10"] == {("outside_allowance", "signed")}
+    assert got["ARR11"] == {("saturday_allowance", "signed")}
+    assert got["ARR12"] == {("site_not_listed", "signed")}
+    assert got["ARR13"] == {("same_day", "signed")}
+    assert got["ARR15"] == {("unsigned", "returned_late")}
+
+    weekend = _reasons(operations.parcel_sla_audit_trail(golden, DEFAULT.with_(weekend_by_site_type=True)))
+    assert weekend["ARR10"] == {("saturday_allowance", "signed")}
+    grace = _reasons(operations.parcel_sla_audit_trail(golden, DEFAULT.with_(pending_return_grace=True)))
+    assert grace["ARR14"] == {("unsigned", "pending_within_grace")}
+    hold = _reasons(operations.parcel_sla_audit_trail(golden, DEFAULT.with_(exempt_hold_days=30)))
+    assert hold["ARR15"] == {("unsigned", "returned_on_time")}
+
+
+@pytest.mark.parametrize(
+    "policy",
+    [
+        DEFAULT,
+        DEFAULT.with_(weekend_by_site_type=True),
+        DEFAULT.with_(pending_return_grace=True),
+        DEFAULT.with_(exempt_hold_days=30),
+        DEFAULT.with_(dedupe_scans=True),
+    ],
+    ids=["default", "weekend", "grace", "hold", "dedupe"],
+)
+def test_audit_trail_agrees_with_facts(golden, policy):
+    audit = operations.parcel_sla_audit_trail(golden, policy)
+    af = facts.arrival_facts(golden, policy)
+    assert audit.count() == af.count()
+    bad = audit.where(
+        (F.col("sasc") == 1) != F.col("sasc_reason").isin(*rules.SASC_PASS_REASONS)
+    ).union(
+        audit.where((F.col("ontime_return") == 1) != F.col("return_reason").isin(*rules.RETURN_PASS_REASONS))
+    )
+    assert bad.count() == 0
+    paid = audit.groupBy("waybill").agg(F.sum("sasc").alias("s"), F.sum("ontime_return").alias("r"))
+    want = af.groupBy("waybill").agg(F.sum("sasc").alias("s"), F.sum("ontime_return").alias("r"))
+    assert paid.exceptAll(want).count() == 0 and want.exceptAll(paid).count() == 0
