@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import approx, bonus, facts, kpi_views, models, operations, quality, ranking
 from parcelscope.policy import DEFAULT, Policy, Target
-from parcelscope.session import publish, run_dir
+from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.tables import Tables, load_tables
 
 
@@ -208,6 +208,19 @@ def site_type_kpi_comparison(spark: SparkSession, location: str, policy: Policy
     return kpi_views.site_type_kpi_comparison(counts_of(t, policy), t.site)
 
 
+def site_daily_kpi_targets(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Every ledger row against a target set by its site type's pooled rate of the month before.
+
+    The daily counts feed both the peer rates and the priced rows, so they are
+    checkpointed to the shared folder once and read twice, instead of joining
+    the scan tables twice.
+    """
+    t = load_tables(spark, location)
+    shared_dir(spark)
+    counts = counts_of(t, policy).checkpoint(eager=True)
+    return kpi_views.site_daily_kpi_targets(counts, t.site, policy)
+
+
 def weekday_sla_profile(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     return operations.weekday_sla_profile(load_tables(spark, location), policy)
 

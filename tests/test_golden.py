@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.operators import bonus, facts, operations, ranking
+from parcelscope.operators import bonus, facts, kpi_views, operations, ranking
 from parcelscope.plans import jobs
 from parcelscope.policy import DEFAULT
 from parcelscope.sources import schema as S
@@ -281,3 +281,37 @@ def test_audit_trail_agrees_with_facts(golden, policy):
     paid = audit.groupBy("waybill").agg(F.sum("sasc").alias("s"), F.sum("ontime_return").alias("r"))
     want = af.groupBy("waybill").agg(F.sum("sasc").alias("s"), F.sum("ontime_return").alias("r"))
     assert paid.exceptAll(want).count() == 0 and want.exceptAll(paid).count() == 0
+
+
+def test_peer_targets_from_previous_month(spark):
+    # Made-up counts: sites A and B are type D1, C is type D2, LOST is not on record.
+    counts = spark.createDataFrame(
+        [
+            ("SASC KPI", "A", d(10, 6), 3, 4, 3),
+            ("SASC KPI", "B", d(11, 6), 1, 4, 1),
+            ("COD", "A", d(10, 6), 1, 3, 1),
+            ("SASC KPI", "A", d(3), 1, 2, 1),
+            ("SASC KPI", "C", d(3), 5, 10, 5),
+            ("COD", "A", d(4), 2, 5, 2),
+            ("SASC KPI", "LOST", d(5), 0, 1, 0),
+        ],
+        "kpi string, site string, kpi_date date, hits long, total long, bonus_volume long",
+    )
+    site = spark.createDataFrame([("A", "D1"), ("B", "D1"), ("B", "D1"), ("C", "D2")], "site string, type string")
+    got = {
+        (r.kpi, r.site, r.kpi_date.month): r
+        for r in kpi_views.site_daily_kpi_targets(counts, site).collect()
+    }
+    assert len(got) == 7
+    june = got[("SASC KPI", "B", 6)]
+    assert (june.peer_group, june.target_source, june.target_pct) == ("D1", "network", 50)
+    a = got[("SASC KPI", "A", 7)]
+    assert (a.peer_target_pct, a.target_pct, a.met_target, a.payable_target) == (50, 50, 1, 50)
+    c = got[("SASC KPI", "C", 7)]
+    assert (c.peer_group, c.peer_target_pct, c.target_source, c.target_pct) == ("D2", None, "network", 50)
+    cod = got[("COD", "A", 7)]
+    assert (cod.peer_target_pct, cod.met_network, cod.payable_network, cod.met_target, cod.payable_target) == (
+        33, 0, 0, 1, 140
+    )
+    lost = got[("SASC KPI", "LOST", 7)]
+    assert (lost.peer_group, lost.target_source) == ("MISSING", "network")
