@@ -193,18 +193,24 @@ def kpi_counts(arrival_facts: DataFrame, delivery_facts: DataFrame, policy: Poli
 # ---- pricing -------------------------------------------------------------
 
 
-def price(counts: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """Ledger rows from KPI counts: 4-place rate and target-gated pay.
-
-    rate is hits/total rounded half away from zero to 4 places; the gate rounds
-    the same exact fraction to 2 places and compares it with the target.
-    """
+def target_columns(policy: Policy = DEFAULT) -> tuple[Column, Column]:
+    """The target (whole percent) and unit pay of the row's ``kpi`` column."""
     target = F.lit(None).cast("int")
     unit = F.lit(None).cast("int")
     for kpi in KPI_LABELS:
         t = policy.target(kpi)
         target = F.when(F.col("kpi") == kpi, F.lit(t.pct)).otherwise(target)
         unit = F.when(F.col("kpi") == kpi, F.lit(t.unit_pay)).otherwise(unit)
+    return target, unit
+
+
+def price(counts: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Ledger rows from KPI counts: 4-place rate and target-gated pay.
+
+    rate is hits/total rounded half away from zero to 4 places; the gate rounds
+    the same exact fraction to 2 places and compares it with the target.
+    """
+    target, unit = target_columns(policy)
     return counts.select(
         "kpi",
         "site",

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, facts, kpi_views, models, operations, quality, ranking
+from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.tables import Tables, load_tables
@@ -115,6 +115,13 @@ def extended_hold_returns(
     return bonus.vendor_return_bonus(facts.arrival_facts(load_tables(spark, location), p), p)
 
 
+def correction_payout_impact(
+    spark: SparkSession, location: str, hold_days: int = 30, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Monthly pay per site and KPI under the current rules and under each opt-in correction alone."""
+    return corrections.correction_payout_impact(load_tables(spark, location), policy, hold_days)
+
+
 def bonus_ledger_deduped(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """The ledger with repeated signature, return and sender rows reduced to one per join key."""
     return ledger_of(load_tables(spark, location), policy.with_(dedupe_scans=True))

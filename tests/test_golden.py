@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.operators import bonus, facts, kpi_views, operations, ranking
+from parcelscope.operators import bonus, corrections, facts, kpi_views, operations, ranking
 from parcelscope.plans import jobs
 from parcelscope.policy import DEFAULT
 from parcelscope.sources import schema as S
@@ -315,3 +315,19 @@ def test_peer_targets_from_previous_month(spark):
     )
     lost = got[("SASC KPI", "LOST", 7)]
     assert (lost.peer_group, lost.target_source) == ("MISSING", "network")
+
+
+def test_correction_impact_equals_separate_ledgers(golden):
+    impact = corrections.correction_payout_impact(golden)
+    got = {(r.site, r.kpi): r.asDict() for r in impact.collect()}
+    for name, policy in corrections.rule_set_policies().items():
+        ledger = jobs.ledger_of(golden, policy)
+        want = {
+            (r.site, r.kpi): r.pay
+            for r in ledger.groupBy("site", "kpi").agg(F.sum(F.coalesce("payable", F.lit(0))).alias("pay")).collect()
+        }
+        for key, row in got.items():
+            assert row[name] == want.get(key, 0), (name, key)
+        assert set(want) <= set(got)
+    # The weekend rule pays FAR for its Saturday arrival signed on Monday.
+    assert got[("FAR", "SASC KPI")]["weekend_rule"] > got[("FAR", "SASC KPI")]["current"]
