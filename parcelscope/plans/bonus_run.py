@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import bonus, facts, quality, ranking
 from parcelscope.operators.bonus import LEDGER_COLUMNS
-from parcelscope.plans.jobs import ledger_of
+from parcelscope.plans.jobs import ledger_of, output_dir
 from parcelscope.policy import DEFAULT, Policy
 from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.schema import SCAN_TABLES
@@ -84,7 +84,7 @@ def run_monthly_bonus(
 def monthly_bonus_run(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Validate the tables under ``location`` and run the whole bonus job on them."""
     t = load_tables(spark, location, validate=True)
-    return run_monthly_bonus(t, BonusRunOutputs(f"{run_dir(spark, location)}/bonus_run"), policy)
+    return run_monthly_bonus(t, BonusRunOutputs(f"{output_dir(spark, location, policy)}/bonus_run"), policy)
 
 
 # ---- keeping a persisted ledger current ----------------------------------------
@@ -168,7 +168,7 @@ def read_ledger_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def ledger_merge_refresh(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Bring the persisted ledger table of ``location`` up to date with its current input."""
-    table_path = f"{run_dir(spark, location)}/ledger_table"
+    table_path = f"{output_dir(spark, location, policy)}/ledger_table"
     merge_ledger(spark, ledger_of(load_tables(spark, location), policy), table_path)
     return read_ledger_table(spark, table_path)
 

@@ -19,6 +19,11 @@ from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.tables import Tables, load_tables
 
 
+def output_dir(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> str:
+    """Where jobs over ``location`` publish their tables: a sub-folder per non-default policy."""
+    return run_dir(spark, location, None if policy == DEFAULT else policy)
+
+
 def _facts(t: Tables, policy: Policy) -> tuple[DataFrame, DataFrame]:
     missorted = facts.staged_wrong_sorted(t, policy)
     return facts.arrival_facts(t, policy, missorted), facts.delivery_facts(t, policy)
@@ -31,13 +36,13 @@ def arrival_facts(spark: SparkSession, location: str, policy: Policy = DEFAULT)
     """Score every arrival and publish the arrival facts table."""
     t = load_tables(spark, location)
     af = facts.arrival_facts(t, policy, facts.staged_wrong_sorted(t, policy))
-    return publish(af, f"{run_dir(spark, location)}/arrival_facts")
+    return publish(af, f"{output_dir(spark, location, policy)}/arrival_facts")
 
 
 def delivery_facts(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Score every delivery attempt and publish the delivery facts table."""
     t = load_tables(spark, location)
-    return publish(facts.delivery_facts(t, policy), f"{run_dir(spark, location)}/delivery_facts")
+    return publish(facts.delivery_facts(t, policy), f"{output_dir(spark, location, policy)}/delivery_facts")
 
 
 def wrong_sorted(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -87,7 +92,7 @@ def ledger_of(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
 def bonus_ledger(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Build the daily bonus ledger and publish it as the ledger table."""
     ledger = ledger_of(load_tables(spark, location), policy)
-    return publish(ledger, f"{run_dir(spark, location)}/bonus_ledger")
+    return publish(ledger, f"{output_dir(spark, location, policy)}/bonus_ledger")
 
 
 # ---- ledger variants ------------------------------------------------------

@@ -53,14 +53,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def run_dir(spark: SparkSession, location: str) -> str:
+def run_dir(spark: SparkSession, location: str, variant: object = None) -> str:
     """Output folder of the jobs run over the input at ``location``.
 
     Derived from the input location, so rerunning a job over the same input
-    replaces its earlier outputs instead of adding new ones.
+    replaces its earlier outputs instead of adding new ones. A ``variant`` (such
+    as a non-default rule policy) gets its own sub-folder, derived from its
+    ``repr``, so runs under different rules never overwrite each other's tables.
     """
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/parcelscope/{tag}"
+    out = f"{shared_dir(spark)}/parcelscope/{tag}"
+    if variant is not None:
+        out += "/variant-" + hashlib.sha1(repr(variant).encode()).hexdigest()[:12]
+    return out
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

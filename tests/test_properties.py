@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import approx, bonus, models, quality
 from parcelscope.plans import bonus_run, jobs
+from parcelscope.policy import DEFAULT
 from parcelscope.sources import schema as S
 from parcelscope.sources.tables import SchemaMismatch, Tables, load_tables, read_table
 
@@ -236,3 +237,13 @@ def test_clusters_assign_each_profile_to_its_nearest_centre(mid):
     own = np.array([np.linalg.norm(x[i] - centres[labels[i]]) for i in range(len(rows))])
     best = np.array([min(np.linalg.norm(x[i] - c) for c in centres.values()) for i in range(len(rows))])
     assert np.mean(own <= best + 1e-6) >= 0.95
+
+
+def test_published_tables_of_different_policies_coexist(spark):
+    location = os.path.join(data_root(), "sf0.001")
+    plain = jobs.bonus_ledger(spark, location)
+    deduped = jobs.bonus_ledger(spark, location, DEFAULT.with_(dedupe_scans=True))
+    assert plain.inputFiles() and deduped.inputFiles()
+    assert not set(plain.inputFiles()) & set(deduped.inputFiles())
+    # The first table is still readable after the second run published its own.
+    assert plain.count() == jobs.ledger_of(load_tables(spark, location)).count()
