@@ -331,3 +331,26 @@ def test_correction_impact_equals_separate_ledgers(golden):
         assert set(want) <= set(got)
     # The weekend rule pays FAR for its Saturday arrival signed on Monday.
     assert got[("FAR", "SASC KPI")]["weekend_rule"] > got[("FAR", "SASC KPI")]["current"]
+
+
+def test_target_shortfall_is_least_passing_hit_count(spark):
+    # Made-up counts: every (hits, total) with total up to 40, for every KPI label.
+    from fractions import Fraction
+
+    from parcelscope.policy import KPI_LABELS
+
+    rows = [(kpi, "S", d(3), h, n, h) for kpi in KPI_LABELS for n in range(1, 41) for h in range(n + 1)]
+    counts = spark.createDataFrame(rows, "kpi string, site string, kpi_date date, hits long, total long, bonus_volume long")
+    got = {(r.kpi, r.hits, r.total): r.shortfall for r in kpi_views.target_shortfall(counts).collect()}
+
+    def meets(h: int, n: int, pct: int) -> bool:
+        # Rate rounded half away from zero to 2 places, compared with the target.
+        return int(Fraction(100 * h, n) + Fraction(1, 2)) >= pct
+
+    for kpi, _, _, h, n, _ in rows:
+        pct = DEFAULT.target(kpi).pct
+        if meets(h, n, pct):
+            assert (kpi, h, n) not in got
+        else:
+            k = got[(kpi, h, n)]
+            assert k >= 1 and meets(h + k, n, pct) and not meets(h + k - 1, n, pct)
