@@ -220,6 +220,11 @@ def site_type_kpi_comparison(spark: SparkSession, location: str, policy: Policy
     return kpi_views.site_type_kpi_comparison(counts_of(t, policy), t.site)
 
 
+def kpi_target_streaks(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Runs of consecutive days each site met, or missed, each KPI's target."""
+    return kpi_views.kpi_target_streaks(counts_of(load_tables(spark, location), policy), policy)
+
+
 def target_shortfall(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Site-days that missed a KPI target, and how many more hits would have met it."""
     return kpi_views.target_shortfall(counts_of(load_tables(spark, location), policy), policy)

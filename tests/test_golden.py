@@ -354,3 +354,15 @@ def test_target_shortfall_is_least_passing_hit_count(spark):
         else:
             k = got[(kpi, h, n)]
             assert k >= 1 and meets(h + k, n, pct) and not meets(h + k - 1, n, pct)
+
+
+def test_target_streaks_break_on_other_outcome_and_gaps(spark):
+    # Made-up counts for one site: SASC met on the 3rd and 4th, missed on the
+    # 5th, met on the 6th, no row on the 7th, met on the 8th.
+    rows = [(3, 1, 1), (4, 2, 3), (5, 0, 4), (6, 1, 2), (8, 5, 5)]
+    counts = spark.createDataFrame(
+        [("SASC KPI", "S", d(day), h, n, h) for day, h, n in rows],
+        "kpi string, site string, kpi_date date, hits long, total long, bonus_volume long",
+    )
+    got = sorted((r.start_date.day, r.end_date.day, r.met, r.days) for r in kpi_views.kpi_target_streaks(counts).collect())
+    assert got == [(3, 4, 1, 2), (5, 5, 0, 1), (6, 6, 1, 1), (8, 8, 1, 1)]
