@@ -7,11 +7,13 @@ operator's own output, so that two runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import quality_rules, secret_scan
-from parcelscope.llm.common import new_folder
+from parcelscope.llm import license_scan, packing, quality_rules, secret_scan, token_store, web_archive
+from parcelscope.llm.common import new_folder, write_stage
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -51,3 +53,35 @@ def secret_findings(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, location: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+    """Every document's token pieces, placed in training sequences of 2,048 ids."""
+    docs = _table(spark, location, "documents")
+    pieces = packing.token_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/{tokenizer}", capacity=2048, end_id=0)
+    return packing.pack(write_stage(pieces, "token-pieces"), capacity=2048)
+
+
+def token_shards(spark: SparkSession, location: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Write every document's token ids to a store and read each back by its key."""
+    docs = _table(spark, location, "documents").select(F.col("doc_id").alias("key"), "text")
+    store = token_store.write_store(docs, f"{os.environ['TOKENIZER_DIR']}/{tokenizer}", end_id=2)
+    found = token_store.read_ids(store, docs.select("key").distinct())
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every page to web archives, then list the records that the archives hold."""
+    archives = web_archive.write_archives(_table(spark, location, "pages"))
+    records = web_archive.read_archives(archives, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Every known licence text or notice in the documents, as a whole document or a line of one."""
+    return license_scan.find_licenses(_table(spark, location, "documents"))
