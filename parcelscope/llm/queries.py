@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import license_scan, packing, quality_rules, secret_scan, token_store, web_archive
+from parcelscope.llm import license_scan, packing, quality_rules, secret_scan, similar_sets, token_store, web_archive
 from parcelscope.llm.common import new_folder, write_stage
 
 
@@ -85,3 +85,8 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 def license_texts(spark: SparkSession, location: str) -> DataFrame:
     """Every known licence text or notice in the documents, as a whole document or a line of one."""
     return license_scan.find_licenses(_table(spark, location, "documents"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of near duplicates: similarity 0.75 or more on five-word runs."""
+    return similar_sets.similar_documents(_table(spark, location, "documents"))
