@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Sequence
 from functools import cache
@@ -9,25 +10,32 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# A word with the white space before it. A tokenizer whose split rule starts a new
-# piece at white space gives the same ids for these parts as for the whole text.
-_PART = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+# Spark already runs a worker for each core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+# Parts of a text that a tokenizer encodes alike alone and in place, because its own
+# split rule cuts there too: always where white space begins, and in Latin text also
+# where a run of letters and digits ends.
+_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+_LATIN_PART = re.compile(r"\s*(?:\w+|[^\w\s]+\w*)|\s+")
+_NOT_PLAIN_LATIN = re.compile(r"[^\x00-\u02ff]|[_\x1c-\x1f\x85\xa0]")
 # Other characters that some tokenizers take for white space; such texts are encoded whole.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file, remembering up to ``remember`` words.
+    """Encodes texts with a tokenizer file, remembering the latest ``remember`` to twice as many words.
 
     Strings that look like special tokens count as ordinary text: a document
     that quotes an end marker does not end there.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(list(texts), add_special_tokens=False)
@@ -37,15 +45,25 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        parts = _PART.findall(text)
-        new = [p for p in dict.fromkeys(parts) if p not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known.clear()
-            new = list(dict.fromkeys(parts))
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, parts))
+        split = _LATIN_PART
+        if _NOT_PLAIN_LATIN.search(text):
+            if _OTHER_SPACE.search(text):
+                return self._encode([text])[0]
+            split = _WORD
+        parts = split.findall(text)
+        ids = list(map(self.known.get, parts))
+        if None in ids:
+            self._learn({p for p, found in zip(parts, ids, strict=True) if found is None})
+            ids = list(map(self.known.__getitem__, parts))
+            if len(self.known) > self.remember:
+                # Words still in use come back from the older half, the others are forgotten.
+                self.known, self.before = {}, self.known
+        return b"".join(ids)
+
+    def _learn(self, new: set[str]) -> None:
+        unseen = [p for p in new if p not in self.before]
+        self.known.update((p, self.before[p]) for p in new if p in self.before)
+        self.known.update(zip(unseen, self._encode(unseen), strict=True))
 
 
 @cache

@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.llm import license_scan, packing, quality_rules, secret_scan, similar_sets, token_store, web_archive
+from parcelscope.llm import (
+    license_scan,
+    packing,
+    quality_rules,
+    secret_scan,
+    similar_sets,
+    substring_dedup,
+    token_store,
+    web_archive,
+)
 from parcelscope.llm.common import new_folder, write_stage
 
 
@@ -90,3 +99,9 @@ def license_texts(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of near duplicates: similarity 0.75 or more on five-word runs."""
     return similar_sets.similar_documents(_table(spark, location, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier one has, as counts and a digest."""
+    kept = substring_dedup.remove_repeated_passages(_table(spark, location, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
