@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm import (
+    decontaminate,
     license_scan,
+    line_dedup,
     packing,
     quality_rules,
     secret_scan,
@@ -105,3 +107,14 @@ def texts_without_repeats(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier one has, as counts and a digest."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, location, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, word for word or with a few words changed."""
+    return decontaminate.find_passages(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, count_as="n_lines_removed")

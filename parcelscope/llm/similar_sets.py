@@ -227,9 +227,11 @@ def similar_documents(docs: DataFrame, percent: int = 75, block_docs: int = 4000
     groups = components(linked).select(F.col("node").alias("original"), "component")
 
     shown = found.select("doc_id", "n_shingles", F.col("doc_id").alias("original")).unionByName(
-        copies.join(found.select(F.col("doc_id").alias("original"), "n_shingles"), "original").select("doc_id", "n_shingles", "original")
+        copies.join(found.select(F.col("doc_id").alias("original"), "n_shingles"), "original").select(
+            "doc_id", "n_shingles", "original"
+        )
     )
-    out = shown.join(groups, "original", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id")
+    member = shown.join(groups, "original", "left")
+    return member.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "original")).alias("component_id")
     )
-    return out
