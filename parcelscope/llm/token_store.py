@@ -68,11 +68,15 @@ def find_slots(levels: Sequence[np.ndarray], first: np.ndarray, second: np.ndarr
 
 @dataclass(frozen=True)
 class TokenStore:
-    """Where a store's files are: ``shards`` (shard, path, first_id) and ``indexes`` (part, path)."""
+    """Where a store's files are: ``shards`` (shard, path, first_id) and ``indexes`` (part, path).
+
+    ``id_type`` is how shards hold ids: two bytes each if the vocabulary allows it.
+    """
 
     shards: DataFrame
     indexes: DataFrame
     n_parts: int
+    id_type: str
 
 
 def _key_hashes(n_parts: int) -> list:
@@ -89,6 +93,8 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, keys_per_index: in
     file that nothing refers to, never a mixed one.
     """
     folder = new_folder(docs.sparkSession, "token-store")
+    n_ids = max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+    id_type = "<u2" if n_ids <= 1 << 16 else "<u4"
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
@@ -101,7 +107,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, keys_per_index: in
                 at = len(offsets) - 1
                 for text in batch.column("text"):
                     ids = encode(text.as_py()) + last
-                    out.write(ids)
+                    out.write(np.frombuffer(ids, "<u4").astype(id_type).tobytes())
                     offsets.append(offsets[-1] + len(ids) // 4)
                 n = len(batch)
                 yield pa.RecordBatch.from_arrays(
@@ -146,7 +152,7 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, keys_per_index: in
     n_parts = max(1, -(-rows.count() // keys_per_index))
     keys = rows.groupBy("key").agg(F.min("shard").alias("shard"), F.min("row").alias("row"), F.count("*").alias("n_rows"))
     indexes = keys.select("*", *_key_hashes(n_parts)).groupBy("part").applyInArrow(write_index, "part long, path string")
-    return TokenStore(shards, write_stage(indexes, "token-indexes"), n_parts)
+    return TokenStore(shards, write_stage(indexes, "token-indexes"), n_parts, id_type)
 
 
 def _load_index(path: str) -> tuple[list[np.ndarray], dict[str, np.ndarray]]:
@@ -183,6 +189,8 @@ def read_ids(store: TokenStore, keys: DataFrame) -> DataFrame:
     wanted documents are read from the shards.
     """
 
+    id_type, width = store.id_type, np.dtype(store.id_type).itemsize
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, start, ids = [], [], []
@@ -197,7 +205,8 @@ def read_ids(store: TokenStore, keys: DataFrame) -> DataFrame:
                 for a, b in zip(offsets[row : row + n_rows], offsets[row + 1 : row + n_rows + 1], strict=True):
                     keep.append(i)
                     start.append(first_id + int(a))
-                    ids.append(shard.read_at(4 * int(b - a), 4 * int(a)))
+                    held = shard.read_at(width * int(b - a), width * int(a))
+                    ids.append(np.frombuffer(held, id_type).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(keep, pa.int64())), pa.array(start, pa.int64()), pa.array(ids, pa.binary())],
                 ["key", "start", "ids"],
