@@ -130,9 +130,13 @@ def merge_ledger(spark: SparkSession, recomputed: DataFrame, table_path: str) ->
     shared_dir(spark)
     recomputed = recomputed.select(*LEDGER_COLUMNS).checkpoint(eager=True)
     try:
-        current = spark.read.parquet(table_path).select(*LEDGER_COLUMNS)
-    except AnalysisException:
-        current = None
+        stored = spark.read.parquet(table_path)
+    except AnalysisException as e:
+        # Only a missing table may be created; whatever else lies there is not ours to replace.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    current = None if stored is None else stored.select(*LEDGER_COLUMNS)
     if current is None:
         recomputed.withColumn("month", F.trunc("kpi_date", "month")).write.mode("overwrite").partitionBy(
             "month"

@@ -138,7 +138,7 @@ def conform(df: DataFrame, table: str, column_map: Mapping[str, str] | None = No
         src = column_map.get(f.name, f.name)
         if src not in df.columns:
             raise SchemaMismatch(f"{table}: source column {src!r} for {f.name} not found")
-        cols.append(F.col(f"`{src}`").cast(f.dataType).alias(f.name))
+        cols.append(F.col(f"`{src}`").try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 

@@ -16,8 +16,9 @@ from parcelscope.streaming.ledger import run_ledger_stream
 from parcelscope.streaming.runsheet import run_missort_alerts_stream, run_open_runsheet_stream
 
 
-def _root(spark: SparkSession, location: str, name: str) -> str:
-    return f"{run_dir(spark, location)}/streams/{name}"
+def _root(spark: SparkSession, location: str, name: str, policy: Policy = DEFAULT) -> str:
+    """Where a stream keeps its state: rules that differ from the default have a folder of their own."""
+    return f"{run_dir(spark, location, None if policy == DEFAULT else policy)}/streams/{name}"
 
 
 def scan_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -27,7 +28,7 @@ def scan_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_bonus_ledger(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """The daily ledger maintained from the scan streams, as of the files now present."""
-    return run_ledger_stream(spark, location, _root(spark, location, "ledger"), policy)
+    return run_ledger_stream(spark, location, _root(spark, location, "ledger", policy), policy)
 
 
 def stream_open_runsheet(spark: SparkSession, location: str) -> DataFrame:
@@ -37,4 +38,4 @@ def stream_open_runsheet(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_missort_alerts(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """Running count of mis-sorted parcels per site and day, as of the files now present."""
-    return run_missort_alerts_stream(spark, location, _root(spark, location, "missort_alerts"), policy)
+    return run_missort_alerts_stream(spark, location, _root(spark, location, "missort_alerts", policy), policy)

@@ -44,7 +44,10 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        # Unreadable state must stop the stream; only missing state means a first run.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
