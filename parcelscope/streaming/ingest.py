@@ -1,7 +1,8 @@
 """Streaming ingest of the growing scan tables into typed tables, with a quarantine.
 
-Each table is read as a file stream (new files are picked up in arrival order)
-with its declared schema. Every micro-batch is split into rows that satisfy the
+Each table is a stream of new files. A file is read with the types it was stored
+with, so a value that does not fit its column is found instead of stopping the
+stream. Every micro-batch is split into rows that satisfy the
 declared NOT NULL and type rules, written to the table's typed output, and rows
 that break them, written to its quarantine. Both writes go to a folder named by
 the batch id and replace it, so a micro-batch replayed after a failure rewrites
@@ -41,6 +42,33 @@ def read_scan_stream(
     return reader.parquet(stream_source_path(location, table))
 
 
+def new_files(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table's files as a stream, one row each; their contents are not read here."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(stream_source_path(location, table)).select("path")
+
+
+def read_files(spark: SparkSession, table: str, paths: list[str]) -> list[DataFrame]:
+    """The declared columns of the files with their stored types, one DataFrame for each set of types.
+
+    ``seq`` orders the rows: by the file's time of writing, its path, and the row's
+    place in it.
+    """
+    by_types: dict[str, list[str]] = {}
+    for path in sorted(paths):
+        by_types.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    seq = F.struct(
+        F.col("_metadata.file_modification_time").alias("written"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    columns = [f.name for f in SCHEMAS[table].fields]
+    return [spark.read.parquet(*same).select(*columns, seq.alias("seq")) for same in by_types.values()]
+
+
 def typed_columns(table: str) -> list[Column]:
     """Each declared column cast to its type; a value that does not fit becomes NULL."""
     return [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields]
@@ -57,19 +85,23 @@ def breaks_rules(table: str) -> Column:
 
 
 def split_batch(batch: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(rows that keep the rules, typed; rows that break them, as received)."""
+    """(rows that keep the rules, typed, with their order; rows that break them, as text)."""
     bad = breaks_rules(table)
-    good = batch.where(~bad).select(*typed_columns(table))
-    quarantined = batch.where(bad)
+    good = batch.where(~bad).select(*typed_columns(table), "seq")
+    quarantined = batch.where(bad).select(*[F.col(f.name).cast("string").alias(f.name) for f in SCHEMAS[table].fields])
     return good, quarantined
 
 
 def _batch_writer(table: str, out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_batch(batch, table)
-        if table in KEYS:
-            # Position within the batch follows file order: later rows win.
-            good = good.withColumn("seq", F.monotonically_increasing_id())
+        # One short row per new file of this batch.
+        paths = [r.path for r in batch.collect()]
+        parts = [split_batch(df, table) for df in read_files(batch.sparkSession, table, paths)]
+        if not parts:
+            return
+        good, bad = (reduce(DataFrame.unionByName, side) for side in zip(*parts, strict=True))
+        if table not in KEYS:
+            good = good.drop("seq")
         good.write.mode("overwrite").parquet(f"{out_root}/tables/{table}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/{table}/batch_id={batch_id}")
 
@@ -86,7 +118,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream of one table; its progress is kept in a checkpoint under ``out_root``."""
     writer = (
-        read_scan_stream(spark, location, table, max_files_per_trigger)
+        new_files(spark, location, table, max_files_per_trigger)
         .writeStream.foreachBatch(_batch_writer(table, out_root))
         .option("checkpointLocation", f"{out_root}/checkpoints/{table}")
         .queryName(f"ingest_{table}")
@@ -113,7 +145,8 @@ def ingest_report(spark: SparkSession, out_root: str, tables=GROWING_TABLES) ->
             n_written = written.agg(F.countDistinct(*KEYS[table]).cast("long").alias("rows_written"))
         else:
             n_written = written.agg(F.count(F.lit(1)).cast("long").alias("rows_written"))
-        quarantined = spark.read.schema(nullable_schema(table)).parquet(quarantine_path)
+        as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[table].fields])
+        quarantined = spark.read.schema(as_text).parquet(quarantine_path)
         n_bad = quarantined.agg(F.count(F.lit(1)).cast("long").alias("rows_quarantined"))
         parts.append(
             n_written.withColumn("table_name", F.lit(table)).join(n_bad.withColumn("table_name", F.lit(table)), "table_name")
@@ -123,7 +156,8 @@ def ingest_report(spark: SparkSession, out_root: str, tables=GROWING_TABLES) ->
 
 def _stored_schema(table: str) -> T.StructType:
     """Schema of the written rows: the declared columns, the position for keyed tables, the batch."""
-    extra = [T.StructField("seq", T.LongType())] if table in KEYS else []
+    seq = T.StructType.fromDDL("written timestamp, path string, row long")
+    extra = [T.StructField("seq", seq)] if table in KEYS else []
     return T.StructType([*nullable_schema(table).fields, *extra, T.StructField("batch_id", T.LongType())])
 
 

@@ -1,7 +1,10 @@
 """Inputs that a job must not stumble over: misfit values, missing KPIs, foreign tables, quiet sites."""
 
 import datetime as dt
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -9,6 +12,7 @@ from parcelscope.operators import kpi_views, models
 from parcelscope.plans import bonus_run
 from parcelscope.policy import DEFAULT
 from parcelscope.sources.tables import conform
+from parcelscope.streaming import ingest
 from parcelscope.streaming import jobs as streaming_jobs
 
 DAY = dt.date(2023, 7, 1)
@@ -54,3 +58,23 @@ def test_forecast_follows_sites_that_went_quiet(spark):
         total[r.site] = total.get(r.site, 0) + r.forecast_arrivals
     # Fourteen days ahead get half of the last four weeks.
     assert total == {"busy": 28.0, "quiet": 1.5}
+
+
+def test_ingest_quarantines_misfits_and_keeps_the_latest_amount(spark, tmp_path):
+    source, out = tmp_path / "in", str(tmp_path / "out")
+
+    folder = source / "amount.parquet"
+    folder.mkdir(parents=True)
+
+    def store(name, minute, waybills, cods):
+        pq.write_table(pa.table({"waybill": pa.array(waybills, pa.string()), "cod": cods}), folder / name)
+        os.utime(folder / name, (60 * minute, 60 * minute))
+
+    # The earlier file is the larger one; the third holds amounts as text.
+    store("b.parquet", 1, [f"w{i}" for i in range(500)], [1.0] * 500)
+    store("a.parquet", 2, ["w1", None, "w2"], pa.array([2.0, 3.0, None]))
+    store("c.parquet", 3, ["w3", "w4"], ["4.5", "a lot"])
+    (report,) = ingest.ingest_scan_tables(spark, str(source), out, tables=["amount"]).collect()
+    assert (report.rows_written, report.rows_quarantined) == (500, 2)
+    now = {r.waybill: r.cod for r in ingest.current_amount(spark, out).collect()}
+    assert (now["w0"], now["w1"], now["w2"], now["w3"], now["w4"]) == (1.0, 2.0, None, 4.5, 1.0)
