@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Spark already runs a worker for each core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# Parts of a text that a tokenizer encodes alike alone and in place, because its own
-# split rule cuts there too: always where white space begins, and in Latin text also
-# where a run of letters and digits ends.
+# A word with the white space before it. A tokenizer whose own split rule cuts where
+# white space begins gives the same ids for these parts as for the whole text.
 _WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
-_LATIN_PART = re.compile(r"\s*(?:\w+|[^\w\s]+\w*)|\s+")
-_NOT_PLAIN_LATIN = re.compile(r"[^\x00-\u02ff]|[_\x1c-\x1f\x85\xa0]")
+_WIDE_GAP = re.compile(r"\s\s|\x00")
+# A full stop or comma after a letter or digit is cut off too, unless others in the text stand elsewhere.
+_LOOSE_STOP = re.compile(r"(?<![^\W_])[.,]")
 # Other characters that some tokenizers take for white space; such texts are encoded whole.
 _OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -39,22 +39,29 @@ class TextEncoder:
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        split = _LATIN_PART
-        if _NOT_PLAIN_LATIN.search(text):
-            if _OTHER_SPACE.search(text):
-                return self._encode([text])[0]
-            split = _WORD
-        parts = split.findall(text)
+        if _OTHER_SPACE.search(text):
+            return self._encode([text])[0]
+        if _WIDE_GAP.search(text):
+            parts = _WORD.findall(text)
+        else:
+            for mark in " \n" if _LOOSE_STOP.search(text) else " \n.,":
+                text = text.replace(mark, f"\0{mark}")
+            parts = text.split("\0")
         ids = list(map(self.known.get, parts))
-        if None in ids:
-            self._learn({p for p, found in zip(parts, ids, strict=True) if found is None})
-            ids = list(map(self.known.__getitem__, parts))
+        missing, at = [], -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            missing.append(at)
+        if missing:
+            self._learn({parts[i] for i in missing})
+            for i in missing:
+                ids[i] = self.known[parts[i]]
             if len(self.known) > self.remember:
                 # Words still in use come back from the older half, the others are forgotten.
                 self.known, self.before = {}, self.known
