@@ -3,74 +3,103 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Spark already runs a worker for each core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# A word with the white space before it. A tokenizer whose own split rule cuts where
-# white space begins gives the same ids for these parts as for the whole text.
-_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
-_WIDE_GAP = re.compile(r"\s\s|\x00")
+# Texts are cut into words, each with the white space before it. A tokenizer whose own split
+# rule cuts where white space begins gives the same ids for these parts as for the whole text.
+_GAP = r"([\x20\x09-\x0D]+)"
+_WIDE_GAP = r"[\x20\x09-\x0D]{2}"
 # A full stop or comma after a letter or digit is cut off too, unless others in the text stand elsewhere.
-_LOOSE_STOP = re.compile(r"(?<![^\W_])[.,]")
-# Other characters that some tokenizers take for white space; such texts are encoded whole.
-_OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_LOOSE_STOP = r"(^|[^\p{L}\p{N}])[.,]"
+# Other characters that some tokenizers take for white space, and the mark used for cutting; such texts stay whole.
+_OTHER_SPACE = r"[\x00\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _cut(texts: pa.Array, marks: str | None) -> pa.Array:
+    """Lists of parts: cut before each of ``marks``, or before each white space run if None."""
+    if marks is None:
+        texts = pc.replace_substring_regex(texts, _GAP, "\0\\1")
+    for mark in marks or "":
+        texts = pc.replace_substring(texts, mark, f"\0{mark}")
+    return pc.split_pattern(texts, "\0")
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file, remembering the latest ``remember`` to twice as many words.
+    """Encodes texts with a tokenizer file, remembering the words of the latest texts.
 
-    Strings that look like special tokens count as ordinary text: a document
-    that quotes an end marker does not end there.
+    ``remember`` is how many words are held before the older ones are forgotten.
+    Texts are worked on in portions of about ``portion`` bytes. Strings that look
+    like special tokens count as ordinary text: a document that quotes an end
+    marker does not end there.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 600_000, portion: int = 1 << 23):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
+        self.portion = portion
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(list(texts), add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers; a null text has none."""
-        if not text:
-            return b""
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
-        if _WIDE_GAP.search(text):
-            parts = _WORD.findall(text)
-        else:
-            for mark in " \n" if _LOOSE_STOP.search(text) else " \n.,":
-                text = text.replace(mark, f"\0{mark}")
-            parts = text.split("\0")
-        ids = list(map(self.known.get, parts))
-        missing, at = [], -1
-        for _ in range(ids.count(None)):
-            at = ids.index(None, at + 1)
-            missing.append(at)
-        if missing:
-            self._learn({parts[i] for i in missing})
-            for i in missing:
-                ids[i] = self.known[parts[i]]
-            if len(self.known) > self.remember:
-                # Words still in use come back from the older half, the others are forgotten.
-                self.known, self.before = {}, self.known
-        return b"".join(ids)
-
-    def _learn(self, new: set[str]) -> None:
-        unseen = [p for p in new if p not in self.before]
-        self.known.update((p, self.before[p]) for p in new if p in self.before)
-        self.known.update(zip(unseen, self._encode(unseen), strict=True))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, in order, as little-endian unsigned 32-bit integers; a null text has none."""
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            limit = self.portion + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+            yield from self._encode_portion(texts.slice(start, stop - start))
+            start = stop
+
+    def _encode_portion(self, texts: pa.Array) -> list[bytes]:
+        whole, wide, loose = (
+            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+            for pattern in (_OTHER_SPACE, _WIDE_GAP, _LOOSE_STOP)
+        )
+        out = [b""] * len(texts)
+        for row in np.flatnonzero(whole):
+            out[row] = self._encode_words([texts[row].as_py()])[0]
+        for chosen, marks in ((wide, None), (~wide & loose, " \n"), (~wide & ~loose, " \n.,")):
+            rows = np.flatnonzero(chosen & ~whole)
+            parts = _cut(texts.take(pa.array(rows)), marks)
+            words = parts.flatten().dictionary_encode()
+            ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            # Taken values lie one after the other, so a text's ids are one range of bytes.
+            sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False)
+            bounds = np.concatenate([[0], np.cumsum(sizes)])[parts.offsets.to_numpy()].tolist()
+            held = ids.buffers()[2]
+            for row, a, b in zip(rows.tolist(), bounds, bounds[1:], strict=False):
+                out[row] = held[a:b].to_pybytes() if b > a else b""
+        return out
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
+
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, encoding those that are not remembered."""
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.before[w]) for w in new if w in self.before)
+        unseen = [w for w in new if w not in self.before]
+        for i in range(0, len(unseen), 128):
+            some = unseen[i : i + 128]
+            self.known.update(zip(some, self._encode_words(some), strict=True))
+        ids = [self.known[w] for w in words]
+        if len(self.known) > self.remember:
+            # Words still in use come back from the older half, the others are forgotten.
+            self.known, self.before = {}, self.known
+        return ids
 
 
 @cache

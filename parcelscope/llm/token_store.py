@@ -105,8 +105,8 @@ def write_store(docs: DataFrame, tokenizer: str, end_id: int, keys_per_index: in
         with fs.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
                 at = len(offsets) - 1
-                for text in batch.column("text"):
-                    ids = encode(text.as_py()) + last
+                for ids in encode(batch.column("text")):
+                    ids += last
                     out.write(np.frombuffer(ids, "<u4").astype(id_type).tobytes())
                     offsets.append(offsets[-1] + len(ids) // 4)
                 n = len(batch)

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -303,10 +304,10 @@ def test_token_store_round_trip(docs, spark, nothing):
 def test_encoder_agrees_with_the_tokenizer():
     texts = ["it's a_b c__d 'twas ''s x!?.y 12ab3 \t\n  a  b\n\n c", "naïve—dash “quoted” text’s", "á b  c d  e", "  in  ", "$5.00"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}", remember=5)
-        for text in texts * 2:
-            ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+        encoder = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}", remember=5, portion=40)
+        for given in (texts * 2, texts[::-1], [], [None], ["", None, "a\0b. c", "x" * 500 + " y, z.", "e. \u0301f.\u0301 g"]):
+            found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(given, pa.string()))]
+            assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in given]
 
 
 def test_rule_ledger_measures_and_ablates(docs, nothing):
