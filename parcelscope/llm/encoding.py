@@ -19,18 +19,19 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # rule cuts where white space begins gives the same ids for these parts as for the whole text.
 _GAP = r"([\x20\x09-\x0D]+)"
 _WIDE_GAP = r"[\x20\x09-\x0D]{2}"
-# A full stop or comma after a letter or digit is cut off too, unless others in the text stand elsewhere.
-_LOOSE_STOP = r"(^|[^\p{L}\p{N}])[.,]"
+# Signs after a letter or digit start a part of their own.
+_SIGN = r"([\p{L}\p{N}])([!-/:-@\[-`{-~])"
 # Other characters that some tokenizers take for white space, and the mark used for cutting; such texts stay whole.
 _OTHER_SPACE = r"[\x00\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
-def _cut(texts: pa.Array, marks: str | None) -> pa.Array:
-    """Lists of parts: cut before each of ``marks``, or before each white space run if None."""
-    if marks is None:
+def _cut(texts: pa.Array, wide_gaps: bool) -> pa.Array:
+    """The parts of each text, as lists."""
+    texts = pc.replace_substring_regex(texts, _SIGN, "\\1\0\\2")
+    if wide_gaps:
         texts = pc.replace_substring_regex(texts, _GAP, "\0\\1")
-    for mark in marks or "":
-        texts = pc.replace_substring(texts, mark, f"\0{mark}")
+    else:
+        texts = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
     return pc.split_pattern(texts, "\0")
 
 
@@ -63,16 +64,15 @@ class TextEncoder:
             start = stop
 
     def _encode_portion(self, texts: pa.Array) -> list[bytes]:
-        whole, wide, loose = (
-            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
-            for pattern in (_OTHER_SPACE, _WIDE_GAP, _LOOSE_STOP)
+        whole, wide = (
+            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in (_OTHER_SPACE, _WIDE_GAP)
         )
         out = [b""] * len(texts)
         for row in np.flatnonzero(whole):
             out[row] = self._encode_words([texts[row].as_py()])[0]
-        for chosen, marks in ((wide, None), (~wide & loose, " \n"), (~wide & ~loose, " \n.,")):
-            rows = np.flatnonzero(chosen & ~whole)
-            parts = _cut(texts.take(pa.array(rows)), marks)
+        for wide_gaps in (False, True):
+            rows = np.flatnonzero((wide == wide_gaps) & ~whole)
+            parts = _cut(texts.take(pa.array(rows)), wide_gaps)
             words = parts.flatten().dictionary_encode()
             ids = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
             # Taken values lie one after the other, so a text's ids are one range of bytes.
