@@ -13,10 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking
+from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking, repairs, tracking
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
-from parcelscope.sources.tables import Tables, load_tables
+from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
 
 
 def output_dir(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> str:
@@ -354,6 +354,31 @@ def sender_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return operations.sender_scorecard(load_tables(spark, location))
 
 
+def parcel_tracking_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every scan of every parcel in order, to trace parcels and find where they wait."""
+    return tracking.parcel_tracking_history(load_tables(spark, location))
+
+
+def site_daily_stock(
+    spark: SparkSession, location: str, lo: dt.date = dt.date(2023, 7, 1), hi: dt.date = dt.date(2023, 7, 31)
+) -> DataFrame:
+    """Parcels lying at each site overnight, and what came in and left, for each day of a period."""
+    return tracking.site_daily_stock(load_tables(spark, location), lo, hi)
+
+
+def repair_scan_text(spark: SparkSession, location: str, output: str | None = None, policy: Policy = DEFAULT) -> DataFrame:
+    """List misspelt scan values and write repaired copies of the six scan tables to ``output``.
+
+    The copies lie there as ``<table>.parquet``; the source tables stay as they are.
+    """
+    t = load_tables(spark, location)
+    output = output or f"{output_dir(spark, location, policy)}/repaired"
+    found = publish(repairs.text_repairs(t, policy), f"{output}/repairs")
+    for table in repairs.MATCHES:
+        publish(repairs.repaired_table(getattr(t, TABLE_ATTRS[table]), table, found), f"{output}/{table}.parquet")
+    return found
+
+
 # ---- approximate and sampled ----------------------------------------------
 
 
