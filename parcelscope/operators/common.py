@@ -8,24 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Keep an intermediate result under ``name`` for the rest of the session.
-
-    The session view is lazy: it names the plan, so later jobs of the run (and
-    SQL users) refer to one definition instead of rebuilding their own.
-    """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The size is checked with a bounded count (at most ``max_rows + 1`` rows are
-    read), so a dimension that unexpectedly grows falls back to a shuffled join
-    instead of flooding every executor's memory.
+    A dimension that unexpectedly grows falls back to a shuffled join instead of
+    flooding every executor's memory. Rows are counted in each task, so none
+    move for the check; pass a written table if ``df`` is costly to compute.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -6,9 +6,11 @@ semantics on purpose: repeated signature, return and sender rows multiply
 fact rows, exactly as the bonus has always been computed (``Policy.dedupe_scans``
 turns that off).
 
-Plan shape: the joins on (waybill, site) share one hash partitioning of the
-arrival rows, so only their right-hand sides shuffle; ``site`` is broadcast after
-a size check; the joins on waybill alone (sender, amount) shuffle once more.
+Plan shape: the join on waybill alone (sender, amount) comes first. Its hash
+partitioning also holds every (waybill, site) together, so with
+``spark.sql.requireAllClusterKeysForCoPartition`` off, as ``build_session`` sets
+it, the large scan table shuffles once and later joins shuffle only their
+right-hand sides. ``site`` is broadcast after a size check.
 No join here is a cross, range or nested-loop join.
 """
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions import rules
-from parcelscope.operators.common import bounded_broadcast, earliest_per_key, stage
+from parcelscope.operators.common import bounded_broadcast, earliest_per_key
 from parcelscope.policy import DEFAULT, Policy
 from parcelscope.sources.tables import Tables
 
@@ -65,8 +67,6 @@ def wrong_sorted(issue_parcel: DataFrame, policy: Policy = DEFAULT) -> DataFrame
     day or several, give one row. The filter is pushed into the Parquet scan and
     the de-duplication is a partial aggregate before its shuffle.
     """
-    # De-duplicating on (waybill, site) alone leaves the set hash-partitioned on
-    # the keys arrival facts join it on, so that join adds no shuffle.
     return (
         issue_parcel.where(F.col("type") == policy.missort_type)
         .select("waybill", "site")
@@ -118,11 +118,11 @@ def arrival_matches(t: Tables, policy: Policy = DEFAULT, missorted: DataFrame |
     )
     se = sender.select(F.col("waybill").alias("se_waybill"), "sender")
     return (
-        a.join(s, (a.waybill == s.s_waybill) & (a.site_name == s.s_site), "left")
+        a.join(se, a.waybill == se.se_waybill, "left")
+        .join(s, (a.waybill == s.s_waybill) & (a.site_name == s.s_site), "left")
         .join(w, (a.waybill == w.w_waybill) & (a.site_name == w.w_site), "left")
         .join(si, a.site_name == si.site_key, "left")
         .join(r, (a.waybill == r.r_waybill) & (a.site_name == r.r_site), "left")
-        .join(se, a.waybill == se.se_waybill, "left")
     )
 
 
@@ -173,13 +173,13 @@ def delivery_matches(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     )
     am = t.amount.select(F.col("waybill").alias("am_waybill"), F.col("cod").alias("amount_cod"))
     return (
-        d.join(
+        d.join(am, d.waybill == am.am_waybill, "left")
+        .join(
             i, (d.waybill == i.i_waybill) & (d.site == i.i_site) & (d.delivery_date == i.issue_date), "left"
         )
         .join(
             s, (d.waybill == s.s_waybill) & (d.site == s.s_site) & (d.delivery_date == s.signed_date), "left"
         )
-        .join(am, d.waybill == am.am_waybill, "left")
     )
 
 
@@ -210,19 +210,29 @@ def delivery_facts(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     return m.select(*out)
 
 
-def staged_wrong_sorted(t: Tables, policy: Policy = DEFAULT, name: str = "wrong_sorting_table") -> DataFrame:
-    """The mis-sort set, staged once as a session view for every job of the run."""
-    return stage(wrong_sorted(t.issue_parcel, policy), name)
-
-
-def restrict_period(t: Tables, lo: dt.date, hi: dt.date) -> Tables:
+def restrict_period(t: Tables, lo: dt.date | None, hi: dt.date | None) -> Tables:
     """Keep arrivals and delivery attempts dated in [lo, hi]; leave every other table whole.
 
+    A bound of None leaves that side open.
+
     A parcel that arrived in the period may be signed for, returned or given an
     issue scan after it, and those scans still count. The date filters reach the
     Parquet scans (and prune date-partitioned folders).
     """
+    arrival, delivery = t.arrival, t.delivery
+    if lo is not None:
+        arrival, delivery = arrival.where(F.col("arrival_date") >= F.lit(lo)), delivery.where(F.col("delivery_date") >= F.lit(lo))
+    if hi is not None:
+        arrival, delivery = arrival.where(F.col("arrival_date") <= F.lit(hi)), delivery.where(F.col("delivery_date") <= F.lit(hi))
+    return t.with_tables(arrival=arrival, delivery=delivery)
+
+
+def known_on(t: Tables, day: dt.date) -> Tables:
+    """The tables as they stood at the end of ``day``: no later scans; senders, sites and amounts whole."""
     return t.with_tables(
-        arrival=t.arrival.where(F.col("arrival_date").between(F.lit(lo), F.lit(hi))),
-        delivery=t.delivery.where(F.col("delivery_date").between(F.lit(lo), F.lit(hi))),
+        arrival=t.arrival.where(F.col("arrival_date") <= F.lit(day)),
+        delivery=t.delivery.where(F.col("delivery_date") <= F.lit(day)),
+        signed=t.signed.where(F.col("scan_date") <= F.lit(day)),
+        issue_parcel=t.issue_parcel.where(F.col("scan_date") <= F.lit(day)),
+        returns=t.returns.where(F.col("return_date") <= F.lit(day)),
     )

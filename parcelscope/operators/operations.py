@@ -235,7 +235,8 @@ def _scan_events(t: Tables, as_of: dt.date | None = None) -> DataFrame:
 def parcel_lifecycle(t: Tables) -> DataFrame:
     """One line per arrived parcel: first arrival, sites, attempts, signature, return, exceptions."""
     # Distinct (waybill, kind, site, day) first: counts of distinct pairs become plain counts.
-    events = _scan_events(t).distinct()
+    # Both aggregates below group within a waybill, so this is the only shuffle.
+    events = _scan_events(t).repartition("waybill").distinct()
 
     def n_distinct(kind: str, col: str) -> Column:
         return F.count_distinct(F.when(F.col("kind") == kind, F.col(col)))

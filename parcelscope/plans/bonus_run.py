@@ -9,6 +9,7 @@ one stage, not the whole lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,6 +42,10 @@ class BonusRunOutputs:
     def arrival_facts(self) -> str:
         return f"{self.root}/arrival_facts"
 
+    @property
+    def missorted(self) -> str:
+        return f"{self.root}/missorted_parcels"
+
     @property
     def delivery_facts(self) -> str:
         return f"{self.root}/delivery_facts"
@@ -63,14 +68,22 @@ class BonusRunOutputs:
 
 
 def run_monthly_bonus(
-    t: Tables, out: BonusRunOutputs, policy: Policy = DEFAULT, n: int = 20
+    t: Tables,
+    out: BonusRunOutputs,
+    policy: Policy = DEFAULT,
+    n: int = 20,
+    lo: dt.date | None = None,
+    hi: dt.date | None = None,
 ) -> DataFrame:
     """Publish checks, facts, ledger and monthly totals; return ranked totals with list membership.
 
-    Columns: month, site, payable, rank, in_top20, in_bottom20.
+    Columns: month, site, payable, rank, in_top20, in_bottom20. With ``lo`` or
+    ``hi``, only arrivals and attempts of that period are scored; the checks
+    always cover the whole tables.
     """
     publish(quality.input_checks(t), out.input_checks)
-    missorted = facts.staged_wrong_sorted(t, policy)
+    t = facts.restrict_period(t, lo, hi)
+    missorted = publish(facts.wrong_sorted(t.issue_parcel, policy), out.missorted)
     af = publish(facts.arrival_facts(t, policy, missorted), out.arrival_facts)
     df = publish(facts.delivery_facts(t, policy), out.delivery_facts)
     ledger = publish(bonus.bonus_ledger(af, df, policy), out.ledger)
@@ -81,10 +94,57 @@ def run_monthly_bonus(
     return publish(summary, out.monthly)
 
 
-def monthly_bonus_run(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
-    """Validate the tables under ``location`` and run the whole bonus job on them."""
+def monthly_bonus_run(
+    spark: SparkSession, location: str, policy: Policy = DEFAULT, lo: dt.date | None = None, hi: dt.date | None = None
+) -> DataFrame:
+    """Validate the tables under ``location`` and run the whole bonus job on them, or on one period."""
     t = load_tables(spark, location, validate=True)
-    return run_monthly_bonus(t, BonusRunOutputs(f"{output_dir(spark, location, policy)}/bonus_run"), policy)
+    out = BonusRunOutputs(f"{output_dir(spark, location, policy, lo, hi)}/bonus_run")
+    return run_monthly_bonus(t, out, policy, lo=lo, hi=hi)
+
+
+# ---- closing a period --------------------------------------------------------------
+
+
+def site_statement(closed: DataFrame, current: DataFrame) -> DataFrame:
+    """Each site's pay per KPI in the closed and the current ledger, and the difference still due.
+
+    One row per (site, kpi) with a row in either ledger; missing pay counts as 0.
+    """
+    paid, nothing = F.coalesce("payable", F.lit(0)).cast("long"), F.lit(0).cast("long")
+    both = closed.select("site", "kpi", paid.alias("closed"), nothing.alias("current")).union(
+        current.select("site", "kpi", nothing, paid)
+    )
+    return (
+        both.groupBy("site", "kpi")
+        .agg(F.sum("closed").alias("closed_payable"), F.sum("current").alias("current_payable"))
+        .withColumn("adjustment", F.col("current_payable") - F.col("closed_payable"))
+    )
+
+
+def bonus_period_close(
+    spark: SparkSession,
+    location: str,
+    lo: dt.date = dt.date(2023, 7, 1),
+    hi: dt.date = dt.date(2023, 7, 31),
+    closed_on: dt.date = dt.date(2023, 7, 31),
+    output: str | None = None,
+    policy: Policy = DEFAULT,
+) -> DataFrame:
+    """Close the period [lo, hi]: what each site earned as known on ``closed_on``, and what later scans change.
+
+    Writes the period's facts, its closed and its current daily ledger and the
+    site statement to a folder of the period under ``output``. Closing the same
+    period again replaces that folder's tables; other periods stay as they are.
+    """
+    root = f"{output.rstrip('/')}/{lo}-to-{hi}" if output else f"{output_dir(spark, location, policy, lo, hi)}/close"
+    t = load_tables(spark, location)
+    period = facts.restrict_period(t, lo, hi)
+    arrivals = publish(facts.arrival_facts(period, policy), f"{root}/arrival_facts")
+    attempts = publish(facts.delivery_facts(period, policy), f"{root}/delivery_facts")
+    current = publish(bonus.bonus_ledger(arrivals, attempts, policy), f"{root}/current_ledger")
+    closed = publish(ledger_of(facts.restrict_period(facts.known_on(t, closed_on), lo, hi), policy), f"{root}/closed_ledger")
+    return publish(site_statement(closed, current), f"{root}/site_statement")
 
 
 # ---- keeping a persisted ledger current ----------------------------------------

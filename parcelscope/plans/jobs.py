@@ -19,35 +19,41 @@ from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
 
 
-def output_dir(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> str:
-    """Where jobs over ``location`` publish their tables: a sub-folder per non-default policy."""
-    return run_dir(spark, location, None if policy == DEFAULT else policy)
+def output_dir(
+    spark: SparkSession, location: str, policy: Policy = DEFAULT, lo: dt.date | None = None, hi: dt.date | None = None
+) -> str:
+    """Where jobs over ``location`` publish their tables: a sub-folder per non-default policy and per period."""
+    root = run_dir(spark, location, None if policy == DEFAULT else policy)
+    return root if lo is None and hi is None else f"{root}/period-{lo or 'start'}-to-{hi or 'end'}"
 
 
 def _facts(t: Tables, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    missorted = facts.staged_wrong_sorted(t, policy)
-    return facts.arrival_facts(t, policy, missorted), facts.delivery_facts(t, policy)
+    return facts.arrival_facts(t, policy), facts.delivery_facts(t, policy)
 
 
 # ---- facts and staging ----------------------------------------------------
 
 
-def arrival_facts(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
-    """Score every arrival and publish the arrival facts table."""
-    t = load_tables(spark, location)
-    af = facts.arrival_facts(t, policy, facts.staged_wrong_sorted(t, policy))
-    return publish(af, f"{output_dir(spark, location, policy)}/arrival_facts")
+def arrival_facts(
+    spark: SparkSession, location: str, policy: Policy = DEFAULT, lo: dt.date | None = None, hi: dt.date | None = None
+) -> DataFrame:
+    """Score every arrival, or those dated in [lo, hi], and publish the arrival facts table."""
+    t = facts.restrict_period(load_tables(spark, location), lo, hi)
+    return publish(facts.arrival_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/arrival_facts")
 
 
-def delivery_facts(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
-    """Score every delivery attempt and publish the delivery facts table."""
-    t = load_tables(spark, location)
-    return publish(facts.delivery_facts(t, policy), f"{output_dir(spark, location, policy)}/delivery_facts")
+def delivery_facts(
+    spark: SparkSession, location: str, policy: Policy = DEFAULT, lo: dt.date | None = None, hi: dt.date | None = None
+) -> DataFrame:
+    """Score every delivery attempt, or those dated in [lo, hi], and publish the delivery facts table."""
+    t = facts.restrict_period(load_tables(spark, location), lo, hi)
+    return publish(facts.delivery_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/delivery_facts")
 
 
 def wrong_sorted(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
-    """The staged mis-sort set, kept as the session view ``wrong_sorting_table``."""
-    return facts.staged_wrong_sorted(load_tables(spark, location), policy)
+    """Write the set of parcels mis-sorted at a site once, for later jobs on the same input and rules."""
+    missorted = facts.wrong_sorted(load_tables(spark, location).issue_parcel, policy)
+    return publish(missorted, f"{output_dir(spark, location, policy)}/missorted_parcels")
 
 
 def daily_issues(spark: SparkSession, location: str) -> DataFrame:
@@ -414,5 +420,4 @@ def arrival_volume_forecast(spark: SparkSession, location: str, horizon: int = 1
 
 def sla_breach_model(spark: SparkSession, location: str, holdout_days: int = 14, policy: Policy = DEFAULT) -> DataFrame:
     """Breach probabilities of the last ``holdout_days`` days' arrivals from a model of the days before."""
-    scored, _ = models.sla_breach_model(load_tables(spark, location), policy, holdout_days)
-    return scored
+    return models.sla_breach_model(load_tables(spark, location), policy, holdout_days)

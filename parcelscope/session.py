@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "spark.parcelscope.output.dir"
 
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and switches joins to
@@ -16,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join on (waybill, site) may then use rows already partitioned on waybill.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
 }
@@ -56,13 +59,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, location: str, variant: object = None) -> str:
     """Output folder of the jobs run over the input at ``location``.
 
+    It lies under the folder that ``spark.parcelscope.output.dir`` names, which
+    keeps published tables and stream progress across sessions; without that
+    setting, under the shared folder.
     Derived from the input location, so rerunning a job over the same input
     replaces its earlier outputs instead of adding new ones. A ``variant`` (such
     as a non-default rule policy) gets its own sub-folder, derived from its
     ``repr``, so runs under different rules never overwrite each other's tables.
     """
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    out = f"{shared_dir(spark)}/parcelscope/{tag}"
+    root = spark.conf.get(OUTPUT_CONF, None) or f"{shared_dir(spark)}/parcelscope"
+    out = f"{root.rstrip('/')}/{tag}"
     if variant is not None:
         out += "/variant-" + hashlib.sha1(repr(variant).encode()).hexdigest()[:12]
     return out

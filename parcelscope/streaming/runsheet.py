@@ -3,7 +3,8 @@
 Open runsheet items: an attempt stays listed until a signature or issue scan of
 the same parcel, site and day arrives, however late. Each micro-batch recomputes
 the (waybill, site, day) keys it touches from everything received so far and
-writes, under its batch id, the keys and their open attempts. The live list
+writes, under its batch id, the keys and their open attempts. Received scans are
+stored by day, so a batch reads only the days it has scans of. The live list
 takes, per key, the open attempts written by the last batch that touched it
 (merge on read), so no batch rewrites the whole list.
 
@@ -27,6 +28,7 @@ from parcelscope.streaming.scans import WIDE_SCHEMA, scan_stream
 RUNSHEET_TABLES = ["delivery", "signed_scans", "issue_parcel"]
 KEY = ["waybill", "site", "day"]
 TOUCHED_BROADCAST_ROWS = 2_000_000
+STORE_SCHEMA = T.StructType([*WIDE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 ITEM_SCHEMA = T.StructType(
     [
@@ -47,23 +49,25 @@ class RunsheetStream:
         self.root = root.rstrip("/")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch_path = f"{self.root}/store/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(batch_path)
-        touched = bounded_broadcast(
-            self.spark.read.parquet(batch_path).select(*KEY).distinct(), TOUCHED_BROADCAST_ROWS
-        )
-        store = (
-            self.spark.read.schema(T.StructType([*WIDE_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
-            .parquet(f"{self.root}/store")
-            .where(F.col("batch_id") <= batch_id)
-            .join(touched, KEY, "left_semi")
-        )
+        # A day's scans go to a few tasks and files, not to one.
+        part = F.pmod(F.xxhash64("waybill"), F.lit(8))
+        batch_path, touched_path = f"{self.root}/store/batch_id={batch_id}", f"{self.root}/touched/batch_id={batch_id}"
+        batch.repartition("day", part).write.mode("overwrite").partitionBy("day").parquet(batch_path)
+        keys = self.spark.read.schema(WIDE_SCHEMA).parquet(batch_path).select(*KEY).distinct()
+        keys.write.mode("overwrite").parquet(touched_path)
+        touched = self.spark.read.schema(keys.schema).parquet(touched_path)
+        store = self.received(batch_id, touched).join(bounded_broadcast(touched, TOUCHED_BROADCAST_ROWS), KEY, "left_semi")
         attempts = store.where(F.col("table_name") == "delivery").select(*KEY, "ts")
         closers = store.where(F.col("table_name") != "delivery").select(*KEY).distinct()
         open_items = attempts.join(closers, KEY, "left_anti")
-        touched.write.mode("overwrite").parquet(f"{self.root}/touched/batch_id={batch_id}")
         open_items.write.mode("overwrite").parquet(f"{self.root}/items/batch_id={batch_id}")
 
+    def received(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """All scans up to the batch of the days in ``touched``; folders of other days are not read."""
+        days = [r["day"] for r in touched.where("day is not null").select("day").distinct().collect()]  # calendar days
+        store = self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.root}/store")
+        return store.where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+
     def items(self) -> DataFrame:
         """The open attempts as of the last processed micro-batch."""
         try:

@@ -212,7 +212,8 @@ def test_forecast_beats_flat_forecast_on_held_out_days(spark):
 
 
 def test_breach_model_ranks_held_out_arrivals(mid):
-    scored, auc = models.sla_breach_model(mid)
+    scored = models.sla_breach_model(mid)
+    auc = models.area_under_roc(scored)
     assert auc > 0.5
     assert scored.where((F.col("breach_probability") < 0) | (F.col("breach_probability") > 1)).count() == 0
 
