@@ -133,37 +133,41 @@ def scan_anomalies(t: Tables) -> DataFrame:
     """Scans whose timing or place contradicts the parcel's arrival.
 
     Kinds: signed_before_arrival, signed_at_other_site, return_before_arrival,
-    returned_after_signature, attempt_without_arrival. Each comparison joins a
-    scan to a one-row-per-key summary of the other table, never row to row.
+    returned_after_signature, attempt_without_arrival. All scans are compared in
+    one pass with one-row-per-key summaries of arrivals and signatures, never row
+    to row. One scan can be of two kinds.
     """
-    a = t.arrival
-    latest_arrival = a.groupBy("waybill", F.col("site_name").alias("site")).agg(
-        F.max("arrival_date").alias("last_arrival")
+    scans = _union(
+        [
+            t.signed.select(F.lit("signed").alias("scan"), "waybill", "site", "scan_date"),
+            t.returns.select(F.lit("return").alias("scan"), "waybill", "site", F.col("return_date").alias("scan_date")),
+            t.delivery.select(F.lit("attempt").alias("scan"), "waybill", "site", F.col("delivery_date").alias("scan_date")),
+        ]
+    ).distinct()
+    arrived = t.arrival.select("waybill").distinct().withColumn("arrived", F.lit(True))
+    at_site = t.arrival.groupBy("waybill", F.col("site_name").alias("site")).agg(
+        F.max("arrival_date").alias("last_arrival"), F.lit(True).alias("arrived_here")
     )
-    arrived = a.select("waybill").distinct()
-    arrived_at = a.select("waybill", F.col("site_name").alias("site")).distinct()
     first_signed = t.signed.groupBy("waybill", "site").agg(F.min("scan_date").alias("first_signed"))
-    signed = t.signed.select("waybill", "site", "scan_date")
-    returns = t.returns.select("waybill", "site", F.col("return_date").alias("scan_date"))
-
-    kinds = [
-        signed.join(latest_arrival, ["waybill", "site"])
-        .where(F.col("last_arrival") > F.col("scan_date"))
-        .select(F.lit("signed_before_arrival").alias("kind"), "waybill", "site", "scan_date"),
-        signed.join(arrived, "waybill", "left_semi")
-        .join(arrived_at, ["waybill", "site"], "left_anti")
-        .select(F.lit("signed_at_other_site").alias("kind"), "waybill", "site", "scan_date"),
-        returns.join(latest_arrival, ["waybill", "site"])
-        .where(F.col("last_arrival") > F.col("scan_date"))
-        .select(F.lit("return_before_arrival").alias("kind"), "waybill", "site", "scan_date"),
-        returns.join(first_signed, ["waybill", "site"])
-        .where(F.col("first_signed") <= F.col("scan_date"))
-        .select(F.lit("returned_after_signature").alias("kind"), "waybill", "site", "scan_date"),
-        t.delivery.join(arrived, "waybill", "left_anti").select(
-            F.lit("attempt_without_arrival").alias("kind"), "waybill", "site", F.col("delivery_date").alias("scan_date")
-        ),
-    ]
-    return _union(kinds).distinct()
+
+    def is_a(scan: str) -> Column:
+        return F.col("scan") == scan
+
+    late_arrival = F.col("last_arrival") > F.col("scan_date")
+    conditions = {
+        "signed_before_arrival": is_a("signed") & late_arrival,
+        "signed_at_other_site": is_a("signed") & F.col("arrived").isNotNull() & F.col("arrived_here").isNull(),
+        "return_before_arrival": is_a("return") & late_arrival,
+        "returned_after_signature": is_a("return") & (F.col("first_signed") <= F.col("scan_date")),
+        "attempt_without_arrival": is_a("attempt") & F.col("arrived").isNull(),
+    }
+    kinds = F.array_compact(F.array(*[F.when(found, kind) for kind, found in conditions.items()]))
+    return (
+        scans.join(arrived, "waybill", "left")
+        .join(at_site, ["waybill", "site"], "left")
+        .join(first_signed, ["waybill", "site"], "left")
+        .select(F.explode(kinds).alias("kind"), "waybill", "site", "scan_date")
+    )
 
 
 def unknown_sites(t: Tables) -> DataFrame:
