@@ -22,6 +22,20 @@ MASKS = ("111111", "11100010011", "1011100000011", "1000000111011")
 FILTER_BITS = 24  # the filter of benchmark seeds takes 2 MB, whatever the size of the benchmark
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+_TYPOGRAPHIC = dict.fromkeys("“”„«»", '"') | dict.fromkeys("‘’‚", "'") | dict.fromkeys("–—", "-") | dict.fromkeys("…¿¡", ".")
+
+
+def plain_hashes(text: str) -> np.ndarray:
+    """One fingerprint for each word of ``text``, whatever its letter case and the punctuation around it.
+
+    A word of nothing but punctuation stays as it is, so words keep their places.
+    """
+    text = text.casefold()
+    if not text.isascii():
+        for mark, plain in _TYPOGRAPHIC.items():
+            text = text.replace(mark, plain)
+    return word_hashes(b" ".join([w.strip(_MARKS) or w for w in text.encode().split()]).decode())
 
 
 def spaced_seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -69,7 +83,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     """Find passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text).
 
     A passage is an overlap with at least ``least_words`` equal words, of which one
-    in five may be changed, or a whole item if that is shorter. Returns
+    in five may be changed, or a whole item if that is shorter. Letter case and
+    punctuation around words do not count. Returns
     one row per document and item: doc_id, item_id, start (the first word in the
     document), n_words and n_equal of the longest overlap. Up to ``reach`` words on
     each side of a hit are compared. Null and empty texts match nothing, nor do
@@ -80,7 +95,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
         for batch in batches:
             rows: dict[str, list] = {c: [] for c in ("row", "seed", "mask", "at", "words")}
             for row, text in enumerate(batch.column("text").to_pylist()):
-                hashes = word_hashes(text or "")
+                hashes = plain_hashes(text or "")
                 for m, mask in enumerate(MASKS):
                     for at, seed in enumerate(spaced_seeds(hashes, mask).view(np.int64).tolist()):
                         part = hashes[max(0, at - reach) : at + len(mask) + reach]
@@ -117,7 +132,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
         for batch in batches:
             rows: dict[str, list] = {c: [] for c in ("row", "seed", "mask", "at", "words")}
             for row, text in enumerate(batch.column("text")):
-                hashes = word_hashes(text.as_py() or "")
+                hashes = plain_hashes(text.as_py() or "")
                 for m, mask in enumerate(MASKS):
                     seeds = spaced_seeds(hashes, mask)
                     a, b = _filter_places(seeds)

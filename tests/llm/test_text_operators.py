@@ -156,6 +156,16 @@ def test_decontamination_finds_changed_passages_and_leaves_others(spark, nothing
     assert decontaminate.find_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_decontamination_ignores_case_and_punctuation_around_words(spark):
+    item = made_up(20, 52, 5000)
+    words = item.split()
+    texts = [f"{made_up(5, 65)} {item.upper()}", " ".join(f"“{w}”," if k % 3 else f"({w})" for k, w in enumerate(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    found = {(r.doc_id, r.start, r.n_words, r.n_equal) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == {(0, 5, 20, 20), (1, 0, 20, 20)}
+
+
 def test_masks_find_any_two_changes_in_fifteen_words():
     for a in range(15):
         for b in range(a):
