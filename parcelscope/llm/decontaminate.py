@@ -166,12 +166,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
             )
 
     found = docs.select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_kind}, seed long, mask int, at long, words binary")
-    # One hit for each alignment of a document with an item is enough to compare them.
-    pairs = (
-        found.join(items.withColumnsRenamed({"at": "item_at", "words": "item_words"}), ["seed", "mask"])
-        .withColumns({"shift": F.col("at") - F.col("item_at"), "near": F.expr("at div 64")})
-        .dropDuplicates(["doc_id", "item_id", "shift", "near"])
-    )
+    # Every hit is checked: a document can hold two parts of an item, one of them too short to count.
+    pairs = found.join(items.withColumnsRenamed({"at": "item_at", "words": "item_words"}), ["seed", "mask"])
     checked = pairs.select("doc_id", "item_id", "mask", "at", "words", "item_at", "item_words").mapInArrow(
         check, f"doc_id {doc_kind}, item_id {item_kind}, start long, n_words long, n_equal long"
     )

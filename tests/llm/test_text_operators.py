@@ -166,6 +166,18 @@ def test_decontamination_ignores_case_and_punctuation_around_words(spark):
     assert found == {(0, 5, 20, 20), (1, 0, 20, 20)}
 
 
+def test_decontamination_finds_a_passage_after_a_shorter_part_of_its_item(spark):
+    items = [(i, made_up(35, 200 + i, 5000)) for i in range(40)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        texts.append(" ".join(words[:8] + ["other"] * 7 + words[15:]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.n_equal) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == {(i, i, 15, 20) for i in range(40)}
+
+
 def test_masks_find_any_two_changes_in_fifteen_words():
     for a in range(15):
         for b in range(a):
