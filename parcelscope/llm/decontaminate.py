@@ -19,7 +19,9 @@ from parcelscope.llm.common import word_hashes, write_stage
 
 # 1: the word counts, 0: it may differ. Any two changed words in fifteen leave a hit.
 MASKS = ("111111", "11100010011", "1011100000011", "1000000111011")
-FILTER_BITS = 24  # the filter of benchmark seeds takes 2 MB, whatever the size of the benchmark
+# The filter of benchmark seeds takes 2 MB, and for large benchmarks 128 bits a seed up to
+# 128 MB. A fuller filter lets more seeds through to the exact join, but loses none.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 24, 30
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -49,17 +51,13 @@ def spaced_seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
-def _filter_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return tuple((seeds >> np.uint64(s)).astype(np.int64) & (1 << FILTER_BITS) - 1 for s in (0, 32))
+def filter_bits(n_seeds: int) -> int:
+    """The filter for ``n_seeds`` has two to this power bits."""
+    return min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, (128 * n_seeds - 1).bit_length()))
 
 
-def thinned(places: np.ndarray, step: int = 8) -> np.ndarray:
-    """Of hits at consecutive places, which mostly show one overlap, the first, the last and every ``step``-th."""
-    if not len(places):
-        return places
-    new = np.diff(places, prepend=-2) != 1
-    first = places[np.flatnonzero(new)][np.cumsum(new) - 1]
-    return places[((places - first) % step == 0) | np.append(new[1:], True)]
+def _filter_places(seeds: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple((seeds >> np.uint64(s)).astype(np.int64) & (1 << bits) - 1 for s in (0, 32))
 
 
 def overlap(text: np.ndarray, at: int, item: np.ndarray, start: int, length: int, penalty: int = 4) -> tuple[int, int, int]:
@@ -93,58 +91,62 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
 
     def seed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {c: [] for c in ("row", "seed", "mask", "at", "words")}
+            rows: dict[str, list] = {c: [] for c in ("row", "seed", "before", "mask", "at", "words")}
             for row, text in enumerate(batch.column("text").to_pylist()):
                 hashes = plain_hashes(text or "")
                 for m, mask in enumerate(MASKS):
-                    for at, seed in enumerate(spaced_seeds(hashes, mask).view(np.int64).tolist()):
+                    seeds = spaced_seeds(hashes, mask).view(np.int64).tolist()
+                    for at, (before, seed) in enumerate(zip([None, *seeds], seeds, strict=False)):
                         part = hashes[max(0, at - reach) : at + len(mask) + reach]
-                        for c, v in zip(rows, (row, seed, m, at, part.astype("<u4").tobytes()), strict=True):
+                        for c, v in zip(rows, (row, seed, before, m, at, part.astype("<u4").tobytes()), strict=True):
                             rows[c].append(v)
             item = batch.column("item_id").take(pa.array(rows.pop("row"), pa.int64()))
-            types = {"seed": pa.int64(), "mask": pa.int32(), "at": pa.int64(), "words": pa.binary()}
+            types = {"seed": pa.int64(), "before": pa.int64(), "mask": pa.int32(), "at": pa.int64(), "words": pa.binary()}
             yield pa.RecordBatch.from_pydict({"item_id": item} | {c: pa.array(v, types[c]) for c, v in rows.items()})
 
     item_kind, doc_kind = (df.schema[c].dataType.simpleString() for df, c in ((benchmark, "item_id"), (docs, "doc_id")))
     items = write_stage(
         benchmark.select("item_id", "text").mapInArrow(
-            seed_items, f"item_id {item_kind}, seed long, mask int, at long, words binary"
+            seed_items, f"item_id {item_kind}, seed long, before long, mask int, at long, words binary"
         ),
         "benchmark-seeds",
     )
 
+    n_bits = filter_bits(items.count())
     # Two bits per benchmark seed; 4 KB pieces of the filter are put together by Spark.
     place = F.explode(
-        F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for s in (0, 32)])
+        F.array(*[F.shiftrightunsigned("seed", s).bitwiseAND(F.lit((1 << n_bits) - 1)) for s in (0, 32)])
     )
     pieces = (
         items.select(place.alias("place"))
         .groupBy(F.expr("place div 32768").alias("piece"))
         .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
     )
-    bits = np.zeros((1 << FILTER_BITS) // 32768 * 4096, np.uint8)
-    for piece, part in pieces.collect():  # at most 512 rows
+    bits = np.zeros((1 << n_bits) // 8, np.uint8)
+    for piece, part in pieces.collect():  # at most 32,768 rows
         bits[piece * 4096 : (piece + 1) * 4096] = np.frombuffer(part, np.uint8)
     held = docs.sparkSession.sparkContext.broadcast(bits)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = held.value
         for batch in batches:
-            rows: dict[str, list] = {c: [] for c in ("row", "seed", "mask", "at", "words")}
+            rows: dict[str, list] = {c: [] for c in ("row", "seed", "before", "mask", "at", "words")}
             for row, text in enumerate(batch.column("text")):
                 hashes = plain_hashes(text.as_py() or "")
                 for m, mask in enumerate(MASKS):
                     seeds = spaced_seeds(hashes, mask)
-                    a, b = _filter_places(seeds)
+                    a, b = _filter_places(seeds, n_bits)
                     likely = np.flatnonzero(known[a >> 3] >> (a & 7).astype(np.uint8) & 1)
                     b = b[likely]
                     found = likely[(known[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool)]
-                    for at in thinned(found).tolist():
+                    signed = seeds.view(np.int64)
+                    for at in found.tolist():
                         part = hashes[max(0, at - reach) : at + len(mask) + reach]
-                        for c, v in zip(rows, (row, int(seeds[at].view(np.int64)), m, at, part.astype("<u4").tobytes()), strict=True):
+                        before = int(signed[at - 1]) if at else None
+                        for c, v in zip(rows, (row, int(signed[at]), before, m, at, part.astype("<u4").tobytes()), strict=True):
                             rows[c].append(v)
             doc = batch.column("doc_id").take(pa.array(rows.pop("row"), pa.int64()))
-            types = {"seed": pa.int64(), "mask": pa.int32(), "at": pa.int64(), "words": pa.binary()}
+            types = {"seed": pa.int64(), "before": pa.int64(), "mask": pa.int32(), "at": pa.int64(), "words": pa.binary()}
             yield pa.RecordBatch.from_pydict({"doc_id": doc} | {c: pa.array(v, types[c]) for c, v in rows.items()})
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +167,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
                 | {c: pa.array(v, pa.int64()) for c, v in (("start", start), ("n_words", n_words), ("n_equal", n_equal))}
             )
 
-    found = docs.select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_kind}, seed long, mask int, at long, words binary")
-    # Every hit is checked: a document can hold two parts of an item, one of them too short to count.
-    pairs = found.join(items.withColumnsRenamed({"at": "item_at", "words": "item_words"}), ["seed", "mask"])
+    found = docs.select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_kind}, seed long, before long, mask int, at long, words binary")
+    # A document can hold two parts of an item, one of them too short to count, so every
+    # hit is checked but those right behind another: from there, the same overlap is found.
+    # In a long overlap, one hit in ``reach`` words is checked too, as each sees only that far.
+    item_side = items.withColumnsRenamed({"before": "item_before", "at": "item_at", "words": "item_words"})
+    first = F.coalesce(F.col("before") != F.col("item_before"), F.lit(True)) | (F.col("at") % reach == 0)
+    pairs = found.join(item_side, ["seed", "mask"]).where(first)
     checked = pairs.select("doc_id", "item_id", "mask", "at", "words", "item_at", "item_words").mapInArrow(
         check, f"doc_id {doc_kind}, item_id {item_kind}, start long, n_words long, n_equal long"
     )

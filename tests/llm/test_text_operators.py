@@ -178,6 +178,24 @@ def test_decontamination_finds_a_passage_after_a_shorter_part_of_its_item(spark)
     assert found == {(i, i, 15, 20) for i in range(40)}
 
 
+def test_decontamination_loses_nothing_to_a_full_filter(spark, monkeypatch):
+    # A small filter that nearly every seed passes, as with a very large benchmark.
+    monkeypatch.setattr(decontaminate, "filter_bits", lambda n_seeds: 15)
+    items = [(i, made_up(18, 300 + i, 5000)) for i in range(400)]
+    texts = []
+    for i, item in items:
+        words = [w if k not in (4, 9, 13) else "other" for k, w in enumerate(item.split())]
+        texts.append(f"{made_up(20 + i % 8, 800 + i, 5000)} {' '.join(words)} {made_up(20, 1300 + i, 5000)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(400)}
+
+
+def test_filter_grows_with_the_benchmark():
+    assert [decontaminate.filter_bits(n) for n in (0, 32_000, 1_000_000, 80_000_000)] == [24, 24, 27, 30]
+
+
 def test_masks_find_any_two_changes_in_fifteen_words():
     for a in range(15):
         for b in range(a):
