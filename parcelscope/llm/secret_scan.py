@@ -42,12 +42,15 @@ SECRET_RULES = (
     SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
 )
 
+# Raised when the scan itself changes its results, so that ledgers are scanned anew.
+SCAN_VERSION = 2
+
 LEDGER_SCHEMA = "digest string, rules string, spans array<struct<start:long,rank:int,kind:string,stop:long>>"
 
 
 def rules_version(rules: Sequence[SecretRule] = SECRET_RULES) -> str:
-    """Changes whenever a rule does."""
-    return hashlib.sha256(repr([astuple(r) for r in rules]).encode()).hexdigest()[:16]
+    """Changes whenever a rule or the scan does."""
+    return hashlib.sha256(repr([SCAN_VERSION, *(astuple(r) for r in rules)]).encode()).hexdigest()[:16]
 
 
 def _matches(content: Column, rule: SecretRule, rank: int) -> Column:
@@ -69,7 +72,9 @@ def _matches(content: Column, rule: SecretRule, rank: int) -> Column:
 
 
 def scan_contents(contents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES) -> DataFrame:
-    """Find secrets in each row of (digest, content); one row per digest, with its spans.
+    """Find secrets in the contents of (digest, content); one row per digest, with its spans.
+
+    A digest may be given more than once and counts once.
 
     Spans are in code points, end exclusive, ordered by start and then by the
     order of the rules. Matches of one rule never overlap: the pattern is applied
@@ -77,8 +82,10 @@ def scan_contents(contents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULE
     """
     kinds = F.array_compact(F.array(*[_matches(F.col("content"), r, i) for i, r in enumerate(rules)]))
     # Only lengths travel on: a running sum of gaps and matches gives the places.
+    # Rows of one digest hold the same lengths, so any of them stands for all.
+    once = contents.select("digest", kinds.alias("kinds")).groupBy("digest").agg(F.first("kinds").alias("kinds"))
     each = (
-        contents.select("digest", F.explode_outer(kinds).alias("k"))
+        once.select("digest", F.explode_outer("kinds").alias("k"))
         .select("digest", "k.rank", "k.kind", F.posexplode_outer("k.matches").alias("at", "m"))
         .select("digest", "rank", "kind", "at", "m.*")
     )

@@ -391,3 +391,16 @@ def test_secret_scan_skips_what_the_ledger_has_seen(spark):
     assert secret_scan.scan_versions(more, ledger).count() == 7
     assert spark.read.parquet(ledger).count() == 5
     assert secret_scan.scan_versions(versions.where("false"), new_folder(spark, "ledger")).count() == 0
+
+
+def test_secret_scan_counts_a_repeated_version_once(spark):
+    # The token is made up for this test.
+    rows = [("a", "token=abcdefgh12"), ("a", "other"), ("a", "token=abcdefgh12"), ("b", "token=abcdefgh12")]
+    versions = spark.createDataFrame(rows, "path string, content string")
+    found = secret_scan.scan_versions(versions, new_folder(spark, "ledger")).collect()
+    assert sorted((r.path, [(s.start, s.stop) for s in r.spans]) for r in found) == [
+        ("a", []),
+        ("a", [(0, 16)]),
+        ("a", [(0, 16)]),
+        ("b", [(0, 16)]),
+    ]
