@@ -4,7 +4,8 @@ All suffixes that start alike belong to one group, and each group's suffix tree
 fits in memory. The common prefix of a group is as long as needed to reach the
 rarest-looking run of words near its start: any two equal passages contain the
 same such run at the same place, so they meet in one group, and suffixes whose run
-occurs nowhere else are never sent. In a group, sorted suffixes and the lengths of
+occurs nowhere else are never sent. Where that run is very common, the prefix is the
+whole window, so its suffixes are spread over all groups. In a group, sorted suffixes and the lengths of
 their common prefixes are the tree; nodes at least ``window`` words deep are the
 repeats.
 """
@@ -57,9 +58,12 @@ def repeated_starts(words: np.ndarray, owner: np.ndarray, window: int) -> np.nda
     return out
 
 
-def _suffixes_of(chunk: pa.Table, told: pa.Table, window: int, n_groups: int) -> pa.Table:
+def _suffixes_of(chunk: pa.Table, told: pa.Table, window: int, n_groups: int, common_from: int) -> pa.Table:
     """Stretches of a chunk's documents whose windows may be repeated, dealt to groups by their seed.
 
+    Windows whose seed is in ``common_from`` chunks or more are sent one by one and dealt
+    by all their words. Every chunk is told the same number, so equal windows still meet.
+
     Of equal stretches in a chunk only that of the smallest doc_id is sent with its
     words; the others are known to repeat it and carry no words.
     """
@@ -67,18 +71,24 @@ def _suffixes_of(chunk: pa.Table, told: pa.Table, window: int, n_groups: int) ->
     hashes = [word_hashes(text) for _, text in texts]
     seeds = [seeds_of_windows(h, window) for h in hashes]
     grams, held = distinct_grams(np.unique(s) for _, s in seeds)
-    common = (spread_in_chunk(told) > 1) | (held > 1)
+    spread = spread_in_chunk(told)
+    repeated = (spread > 1) | (held > 1)
+    turn = chunk.column("chunk")[0].as_py() if len(chunk) else 0
     rows: dict[str, list] = {c: [] for c in ("group", "doc_id", "start", "n", "words")}
     owner: dict[bytes, object] = {}
     for (doc, _), words, (at, seed) in zip(texts, hashes, seeds, strict=True):
-        shared = np.flatnonzero(common[np.searchsorted(grams, seed)]) if len(seed) else np.empty(0, np.int64)
+        place = np.searchsorted(grams, seed)
+        shared = np.flatnonzero(repeated[place])
+        common = spread[place] >= common_from
+        prefix = np.where(common, gram_hashes(words, window), seed) if common.any() else seed
         # Neighbouring windows with one seed travel together, as one stretch of words.
-        cut = np.flatnonzero((np.diff(shared) != 1) | (np.diff(at[shared]) != 0)) + 1
+        cut = np.flatnonzero((np.diff(shared) != 1) | (np.diff(at[shared]) != 0) | common[shared[1:]]) + 1
         for part in np.split(shared, cut) if len(shared) else ():
             a, n = int(part[0]), len(part)
             stretch = words[a : a + n + window - 1].astype("<u4").tobytes()
             repeats = owner.setdefault(stretch, doc) != doc
-            rows["group"].append((a if repeats else int(seed[a])) % n_groups)
+            # Rows without words need no comparison and are dealt in turn.
+            rows["group"].append((turn + len(rows["n"]) if repeats else int(prefix[a])) % n_groups)
             rows["doc_id"].append(doc)
             rows["start"].append(a)
             rows["n"].append(n)
@@ -106,14 +116,15 @@ def _repeats_of(group: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": pa.array(names[who], group.schema.field("doc_id").type), "starts": pa.array(parts, pa.binary())})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int = 64) -> DataFrame:
     """Remove every word in a run of ``window`` words that a document with a smaller doc_id has too.
 
     ``docs`` has doc_id and text. Returns one row per input row: doc_id, n_words,
     n_removed and text, the words left, joined by single spaces. All runs are
     judged on the input texts. Null and empty texts have no words. Rows that
     repeat a doc_id do not count against each other; rows without a doc_id are
-    left out, as they have no place in the order.
+    left out, as they have no place in the order. Runs in ``common_from`` chunks of
+    documents or more (at most 255) are spread over all groups.
     """
     copies = exact_copies(docs)
     chunks = in_chunks(docs, copies)
@@ -125,7 +136,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         chunks.docs.groupBy("chunk")
         .cogroup(told.groupBy("chunk"))
         .applyInArrow(
-            lambda chunk, told: _suffixes_of(chunk, told, window, n_groups),
+            lambda chunk, told: _suffixes_of(chunk, told, window, n_groups, common_from),
             f"group long, doc_id {kind}, start long, n long, words binary",
         )
     )

@@ -92,11 +92,26 @@ def test_substring_dedup_removes_windows_of_earlier_documents(docs, nothing):
     for i, w in words.items():
         gone = {j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for j in range(k, k + 13)}
         expected[i] = (len(w), len(gone), b" ".join(x for k, x in enumerate(w) if k not in gone).decode())
-    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeated_passages(docs).collect()}
-    assert found == expected
+    for common_from in (64, 1):
+        kept = substring_dedup.remove_repeated_passages(docs, common_from=common_from).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in kept} == expected
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_windows_around_a_common_passage_are_spread_over_groups():
+    passage = made_up(20, 70, 5000)
+    texts = [f"{made_up(15, 2 * i + 1000, 5000)} {passage} {made_up(15, 2 * i + 1001, 5000)}" for i in range(300)]
+    chunk = pa.table({"chunk": [0] * 300, "doc_id": list(range(300)), "text": texts})
+    seeds = [np.unique(substring_dedup.seeds_of_windows(substring_dedup.word_hashes(t), 13)[1]) for t in texts]
+    _, held = substring_dedup.distinct_grams(seeds)
+    # The passage is in very many other chunks, all else is in this one only.
+    spread = np.where(held > 100, 255, 1).astype(np.uint8).tobytes()
+    told = pa.table({"bucket": [0], "spread": [spread], "copies": pa.nulls(1, pa.list_(pa.int64()))})
+    sent = substring_dedup._suffixes_of(chunk, told, 13, 50, 64)
+    rows = np.bincount(sent.column("group").to_numpy(), minlength=50)
+    assert rows.sum() > 1000 and rows.max() < 3 * rows.mean()
+
+
 def test_similar_documents_match_pairwise_comparison(docs, nothing):
     sets = {}
     for i, t in corpus():
