@@ -38,6 +38,21 @@ SPELLINGS = (
     ("https:", "http:"),
 )
 
+# Lines that a whole text may have or lack, in canonical form.
+OPTIONAL_LINES = (
+    r"allrightsreserved|(the)?(mit|isc|x11|expat)(license)?(mit|isc|x11|expat)?(license)?"
+    r"|(the)?(new|modified|revised|simplified|freebsd|[23]clause)?bsd([23]clause)?(new|modified|revised|simplified|freebsd|ornewbsd)*(license)?"
+)
+
+# Parts of a whole text that differ from copy to copy, in canonical form, and what stands for them.
+VARIABLE_PARTS = (
+    (r"[123](redistributionsofsourcecode|redistributionsinbinaryform|neitherthename)", "$1"),
+    (r"neitherthenameof.{1,100}?northenamesof.{1,100}?contributorsmay", "neithernamemay"),
+    (r"thissoftwareisprovidedby.{1,100}?asisandany", "thissoftwareisprovidedasisandany"),
+    (r"innoeventshall.{1,100}?beliableforany", "innoeventbeliableforany"),
+    (r"(59templeplace|51franklinst|675massave).{1,60}?usa", ""),
+)
+
 
 def canonical(line: Column) -> Column:
     """The canonical form of one line: lower-case letters and digits; a copyright line becomes empty."""
@@ -48,14 +63,22 @@ def canonical(line: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")
 
 
+def whole_form(lines: Column) -> Column:
+    """The canonical form of a whole text from that of its lines; null if no more than one line counts."""
+    counted = F.filter(lines, lambda x: (x != "") & ~x.rlike(f"^({OPTIONAL_LINES})$"))
+    text = F.array_join(counted, "")
+    for pattern, standard in VARIABLE_PARTS:
+        text = F.regexp_replace(text, pattern, standard)
+    return F.when(F.size(counted) > 1, text)
+
+
 def _digests(docs: DataFrame, *columns: str) -> DataFrame:
     """A row per whole text (line null) and per line of it, with the digest of the canonical form."""
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), canonical)
     units = docs.select(*columns, lines.alias("_lines"))
-    one = F.filter("_lines", lambda x: x != "")
-    whole = F.when(F.size(one) > 1, F.array(F.struct(F.lit(None).cast("int").alias("line"), F.array_join(one, "").alias("form"))))
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), whole_form(F.col("_lines")).alias("form")))
     each = F.transform("_lines", lambda x, i: F.struct(i.alias("line"), x.alias("form")))
-    unit = F.explode(F.concat(F.coalesce(whole, F.filter(each, lambda _: F.lit(False))), each))
+    unit = F.explode(F.concat(whole, each))
     return units.select(*columns, unit.alias("u")).where(F.col("u.form") != "").select(
         *columns, "u.line", F.sha2("u.form", 256).alias("digest")
     )
@@ -64,10 +87,17 @@ def _digests(docs: DataFrame, *columns: str) -> DataFrame:
 def known_licenses(docs: DataFrame) -> DataFrame:
     """The digest of every known licence text and notice: (license, digest)."""
     texts = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
-    texts += [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+    end = "END OF TERMS AND CONDITIONS"
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        # What follows the terms tells how to apply them, and is often left out.
+        text = path.read_text()
+        terms = text.partition(end)[0]
+        texts += [(path.stem, t) for t in dict.fromkeys((text, terms, terms + end))]
     found = docs.sparkSession.createDataFrame(texts, "license string, text string")
-    forms = F.filter(F.transform(F.split("text", "\n"), canonical), lambda x: x != "")
-    return found.select("license", F.sha2(F.array_join(forms, ""), 256).alias("digest")).distinct()
+    lines = F.transform(F.split("text", "\n"), canonical)
+    # A licence without line breaks is found as a line, by its plain form.
+    forms = found.select("license", F.explode(F.array(whole_form(lines), F.array_join(lines, ""))).alias("form"))
+    return forms.where("form is not null").select("license", F.sha2("form", 256).alias("digest")).distinct()
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:

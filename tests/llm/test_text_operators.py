@@ -238,6 +238,24 @@ def test_licenses_match_across_case_spelling_and_holder(spark, nothing):
     assert license_scan.find_licenses(nothing).count() == 0
 
 
+def test_full_licenses_match_with_other_titles_and_holders(spark):
+    folder = license_scan.Path(license_scan.__file__).parent / "licenses"
+    text = {p.stem: p.read_text() for p in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"} <= set(text)
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Some Company nor").replace("1. Red", "* Red")
+    given = [(name, t) for name, t in text.items()] + [
+        ("MIT", text["MIT"].replace("MIT License", "The MIT License (MIT)", 1)),
+        ("BSD-2-Clause", f"BSD 2-Clause License\n\n{text['BSD-2-Clause']}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, Some Company\nAll rights reserved.\n{bsd}"),
+        ("ISC", text["ISC"].replace("ISC License", "", 1)),
+        ("Apache-2.0", text["Apache-2.0"].partition("APPENDIX")[0]),
+        ("GPL-2.0", text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(given)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_scan.find_licenses(docs).where("line is null").collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(given)]
+
+
 def test_packing_is_gapless_within_capacity_and_meets_its_bound(docs, nothing):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in corpus()}
