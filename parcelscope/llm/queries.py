@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm import (
     decontaminate,
+    exact_dedup,
     license_scan,
     line_dedup,
     packing,
@@ -118,3 +119,9 @@ def texts_without_repeated_lines(spark: SparkSession, location: str) -> DataFram
     """Every document without the runs of lines that stand earlier in the corpus."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, count_as="n_lines_removed")
+
+
+def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the one of its exact copies that stays, letter case aside."""
+    found = exact_dedup.exact_duplicates(_table(spark, location, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
