@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.common import word_hashes, write_stage
@@ -85,7 +85,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     punctuation around words do not count. Returns
     one row per document and item: doc_id, item_id, start (the first word in the
     document), n_words and n_equal of the longest overlap. Up to ``reach`` words on
-    each side of a hit are compared. Null and empty texts match nothing, nor do
+    each side of a hit are compared; overlaps that touch are one, so a passage may
+    be of any length. Null and empty texts match nothing, nor do
     items of fewer words than the shortest mask.
     """
 
@@ -151,7 +152,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, start, n_words, n_equal = [], [], [], []
+            keep, start, stop, changed = [], [], [], []
             columns = [batch.column(c).to_pylist() for c in ("mask", "at", "words", "item_at", "item_words")]
             for row, (m, at, words, item_at, item_words) in enumerate(zip(*columns, strict=True)):
                 text, item, length = np.frombuffer(words, "<u4"), np.frombuffer(item_words, "<u4"), len(MASKS[m])
@@ -159,13 +160,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
                 if equal >= min(least_words, len(item)):
                     keep.append(row)
                     start.append(at - before)
-                    n_words.append(before + length + after)
-                    n_equal.append(equal)
+                    stop.append(at + length + after)
+                    a, b = min(at, reach) - before, min(item_at, reach) - before
+                    n = before + length + after
+                    changed.append(at - before + np.flatnonzero(text[a : a + n] != item[b : b + n]))
             where = pa.array(keep, pa.int64())
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id").take(where), "item_id": batch.column("item_id").take(where)}
-                | {c: pa.array(v, pa.int64()) for c, v in (("start", start), ("n_words", n_words), ("n_equal", n_equal))}
-            )
+            places = {c: pa.array(v, pa.int64()) for c, v in (("start", start), ("stop", stop))}
+            kept = {c: batch.column(c).take(where) for c in ("doc_id", "item_id", "shift")}
+            yield pa.RecordBatch.from_pydict(kept | places | {"changed": pa.array(changed, pa.list_(pa.int64()))})
 
     found = docs.select("doc_id", "text").mapInArrow(hits, f"doc_id {doc_kind}, seed long, before long, mask int, at long, words binary")
     # A document can hold two parts of an item, one of them too short to count, so every
@@ -174,8 +176,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     item_side = items.withColumnsRenamed({"before": "item_before", "at": "item_at", "words": "item_words"})
     first = F.coalesce(F.col("before") != F.col("item_before"), F.lit(True)) | (F.col("at") % reach == 0)
     pairs = found.join(item_side, ["seed", "mask"]).where(first)
-    checked = pairs.select("doc_id", "item_id", "mask", "at", "words", "item_at", "item_words").mapInArrow(
-        check, f"doc_id {doc_kind}, item_id {item_kind}, start long, n_words long, n_equal long"
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    checked = pairs.select("doc_id", "item_id", shift, "mask", "at", "words", "item_at", "item_words").mapInArrow(
+        check, f"doc_id {doc_kind}, item_id {item_kind}, shift long, start long, stop long, changed array<long>"
+    )
+    alignment = Window.partitionBy("doc_id", "item_id", "shift").orderBy("start", "stop")
+    apart = F.col("start") > F.max("stop").over(alignment.rowsBetween(Window.unboundedPreceding, -1))
+    parts = checked.distinct().withColumn("apart", apart).withColumn("part", F.count_if("apart").over(alignment.rowsBetween(Window.unboundedPreceding, 0)))
+    n_words = F.max("stop") - F.min("start")
+    n_changed = F.size(F.array_distinct(F.flatten(F.collect_list("changed"))))
+    whole = parts.groupBy("doc_id", "item_id", "shift", "part").agg(
+        (n_words - n_changed).alias("n_equal"), n_words.alias("n_words"), F.min("start").alias("start")
     )
     best = F.max(F.struct("n_equal", "n_words", "start")).alias("best")
-    return checked.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.start", "best.n_words", "best.n_equal")
+    return whole.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.start", "best.n_words", "best.n_equal")

@@ -74,7 +74,7 @@ def _suffixes_of(chunk: pa.Table, told: pa.Table, window: int, n_groups: int, co
     spread = spread_in_chunk(told)
     repeated = (spread > 1) | (held > 1)
     turn = chunk.column("chunk")[0].as_py() if len(chunk) else 0
-    rows: dict[str, list] = {c: [] for c in ("group", "doc_id", "start", "n", "words")}
+    rows: dict[str, list] = {c: [] for c in ("group", "chunk", "doc_id", "start", "n", "words")}
     owner: dict[bytes, object] = {}
     for (doc, _), words, (at, seed) in zip(texts, hashes, seeds, strict=True):
         place = np.searchsorted(grams, seed)
@@ -89,16 +89,17 @@ def _suffixes_of(chunk: pa.Table, told: pa.Table, window: int, n_groups: int, co
             repeats = owner.setdefault(stretch, doc) != doc
             # Rows without words need no comparison and are dealt in turn.
             rows["group"].append((turn + len(rows["n"]) if repeats else int(prefix[a])) % n_groups)
+            rows["chunk"].append(turn)
             rows["doc_id"].append(doc)
             rows["start"].append(a)
             rows["n"].append(n)
             rows["words"].append(None if repeats else stretch)
-    types = {"group": pa.int64(), "doc_id": chunk.schema.field("doc_id").type, "start": pa.int64(), "n": pa.int64(), "words": pa.binary()}
+    types = {"group": pa.int64(), "chunk": pa.int64(), "doc_id": chunk.schema.field("doc_id").type, "start": pa.int64(), "n": pa.int64(), "words": pa.binary()}
     return pa.table({c: pa.array(v, types[c]) for c, v in rows.items()})
 
 
 def _repeats_of(group: pa.Table, window: int) -> pa.Table:
-    """The starts of the repeated windows of one group's suffix tree, a row per document."""
+    """The starts of the repeated windows of one group's suffix tree, a row per chunk of documents."""
     names, owner = np.unique(group.column("doc_id").to_numpy(), return_inverse=True)
     start, n = (group.column(c).to_numpy() for c in ("start", "n"))
     row = np.repeat(np.arange(len(n)), n)
@@ -110,13 +111,17 @@ def _repeats_of(group: pa.Table, window: int) -> pa.Table:
         words = np.concatenate([np.lib.stride_tricks.sliding_window_view(s, window) for s in stretches])
         repeated[sent] = repeated_starts(words, owner[row[sent]], window)
     found = np.flatnonzero(repeated)
-    found = found[np.argsort(owner[row[found]], kind="stable")]
-    who, cut = np.unique(owner[row[found]], return_index=True)
-    parts = [x.astype("<u4").tobytes() for x in np.split(at[found], cut[1:])] if len(who) else []
-    return pa.table({"doc_id": pa.array(names[who], group.schema.field("doc_id").type), "starts": pa.array(parts, pa.binary())})
+    chunk = group.column("chunk").to_numpy()[row[found]]
+    order = np.lexsort((owner[row[found]], chunk))
+    found, chunk = found[order], chunk[order]
+    chunks, cut = np.unique(chunk, return_index=True)
+    docs = [names[owner[row[part]]] for part in np.split(found, cut[1:])] if len(chunks) else []
+    starts = [at[part].astype("<u4").tobytes() for part in np.split(found, cut[1:])] if len(chunks) else []
+    kind = pa.list_(group.schema.field("doc_id").type)
+    return pa.table({"chunk": chunks, "docs": pa.array(docs, kind), "starts": pa.array(starts, pa.binary())})
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int = 64) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int = 16) -> DataFrame:
     """Remove every word in a run of ``window`` words that a document with a smaller doc_id has too.
 
     ``docs`` has doc_id and text. Returns one row per input row: doc_id, n_words,
@@ -137,24 +142,30 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int
         .cogroup(told.groupBy("chunk"))
         .applyInArrow(
             lambda chunk, told: _suffixes_of(chunk, told, window, n_groups, common_from),
-            f"group long, doc_id {kind}, start long, n long, words binary",
+            f"group long, chunk long, doc_id {kind}, start long, n long, words binary",
         )
     )
-    repeats = sent.groupBy("group").applyInArrow(lambda group: _repeats_of(group, window), f"doc_id {kind}, starts binary")
+    repeats = sent.groupBy("group").applyInArrow(lambda group: _repeats_of(group, window), f"chunk long, docs array<{kind}>, starts binary")
 
     def keep(chunk: pa.Table, marks: pa.Table) -> pa.Table:
         starts: dict = {}
-        for doc, found in zip(marks.column("doc_id").to_pylist(), marks.column("starts").to_pylist(), strict=True):
-            starts.setdefault(doc, []).append(found)
+        copies: set = set()
+        for ids, found in zip(marks.column("docs"), marks.column("starts").to_pylist(), strict=True):
+            if found is None:
+                copies.update(ids.as_py())
+                continue
+            ids, at = ids.values.to_numpy(), np.frombuffer(found, "<u4").astype(np.int64)
+            cut = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+            for doc, part in zip(ids[[0, *cut]].tolist(), np.split(at, cut), strict=True):
+                starts.setdefault(doc, []).append(part)
         n_words, n_removed, texts = [], [], []
         for doc, text in zip(chunk.column("doc_id").to_pylist(), chunk.column("text"), strict=True):
             words = (text.as_py() or "").encode().split()
-            found = starts.get(doc, [])
             edges = np.zeros(len(words) + 1, np.int64)
-            if None in found:  # an exact copy: every window is repeated
+            if doc in copies:  # every window is repeated
                 edges[0] = len(words) >= window
-            else:
-                at = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
+            elif doc in starts:
+                at = np.concatenate(starts[doc])
                 at = at[at + window <= len(words)]
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + window, -1)
@@ -165,7 +176,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int
         counts = {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
         return pa.table({"doc_id": chunk.column("doc_id")} | counts | {"text": pa.array(texts, pa.string())})
 
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(chunks.n_chunks)).alias("chunk")
-    marks = repeats.unionByName(copies.select("doc_id", F.lit(None).cast("binary").alias("starts")))
-    found = chunks.docs.groupBy("chunk").cogroup(marks.select(chunk, "doc_id", "starts").groupBy("chunk"))
+    marks = repeats.unionByName(chunks.copies.select("chunk", F.col("copies").alias("docs"), F.lit(None).cast("binary").alias("starts")))
+    found = chunks.docs.groupBy("chunk").cogroup(marks.groupBy("chunk"))
     return found.applyInArrow(keep, f"doc_id {kind}, n_words long, n_removed long, text string")

@@ -30,8 +30,9 @@ from parcelscope.llm import (
     token_store,
     web_archive,
 )
-from parcelscope.llm.common import new_folder
+from parcelscope.llm.common import new_folder, word_hashes
 from parcelscope.llm.encoding import TextEncoder
+from parcelscope.llm.shared_grams import exact_copies, in_chunks, spread_of_grams
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BYTE_BPE = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
@@ -437,3 +438,26 @@ def test_secret_scan_counts_a_repeated_version_once(spark):
         ("a", [(0, 16)]),
         ("b", [(0, 16)]),
     ]
+
+
+def test_long_benchmark_passages_keep_their_place_and_length(spark):
+    item = made_up(300, 50, 100_000).split()
+    edited = [w if i % 70 else "changed" for i, w in enumerate(item)]
+    rows = [(1, "three other words " + " ".join(item) + " and more"), (2, " ".join(["x"] * 100 + edited)), (3, " ".join(item[:100] + ["y"] * 90 + item[190:]))]
+    found = decontaminate.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, " ".join(item))], "item_id long, text string"))
+    got = {r.doc_id: (r.start, r.n_words, r.n_equal) for r in found.collect()}
+    assert got == {1: (3, 300, 300), 2: (101, 299, 295), 3: (190, 110, 110)}
+
+
+def test_a_common_passage_is_spread_over_all_groups(spark):
+    """60 chunks of documents, of which a third hold one passage between words of their own."""
+    passage = made_up(40, 60, 100_000)
+    rows = [(i, f"{made_up(30, 100 + i, 100_000)} {passage if i % 3 == 0 else ''} {made_up(30, 5000 + i, 100_000)}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    chunks = in_chunks(docs, exact_copies(docs), docs_per_chunk=10)
+    told = spread_of_grams(chunks, lambda text: np.unique(substring_dedup.seeds_of_windows(word_hashes(text), 13)[1]))
+    sent = chunks.docs.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
+        lambda chunk, told: substring_dedup._suffixes_of(chunk, told, 13, 15, 16), "group long, chunk long, doc_id long, start long, n long, words binary"
+    )
+    sizes = [r["count"] for r in sent.groupBy("group").count().collect()]
+    assert len(sizes) == 15 and max(sizes) < 3 * sum(sizes) / 15
