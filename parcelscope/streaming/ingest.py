@@ -16,6 +16,7 @@ when read (merge on read), so no batch rewrites the whole table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,10 @@ from parcelscope.sources.schema import GROWING_TABLES, KEYS, SCHEMAS, nullable_s
 from parcelscope.sources.tables import table_path
 
 
+# Most files that a micro-batch of the ingest takes, unless the caller says otherwise.
+MOST_FILES = 1000
+
+
 def stream_source_path(location: str, table: str) -> str:
     """File-stream path of a table: its Parquet file, or every file below its folder."""
     return f"{table_path(location, table)}*"
@@ -45,9 +50,7 @@ def read_scan_stream(
 def new_files(spark: SparkSession, location: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table's files as a stream, one row each; their contents are not read here."""
     columns = "path string, modificationTime timestamp, length long, content binary"
-    reader = spark.readStream.format("binaryFile").schema(columns)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.format("binaryFile").schema(columns).option("maxFilesPerTrigger", str(max_files_per_trigger or MOST_FILES))
     return reader.load(stream_source_path(location, table)).select("path")
 
 
@@ -58,8 +61,10 @@ def read_files(spark: SparkSession, table: str, paths: list[str]) -> list[DataFr
     place in it.
     """
     by_types: dict[str, list[str]] = {}
-    for path in sorted(paths):
-        by_types.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    paths = sorted(paths)
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        for path, types in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.json(), paths), strict=True):
+            by_types.setdefault(types, []).append(path)
     seq = F.struct(
         F.col("_metadata.file_modification_time").alias("written"),
         F.col("_metadata.file_path").alias("path"),

@@ -28,7 +28,7 @@ def scan_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_bonus_ledger(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """The daily ledger maintained from the scan streams, as of the files now present."""
-    return run_ledger_stream(spark, location, _root(spark, location, "ledger", policy), policy)
+    return run_ledger_stream(spark, location, _root(spark, location, "parcel_ledger", policy), policy)
 
 
 def stream_open_runsheet(spark: SparkSession, location: str) -> DataFrame:

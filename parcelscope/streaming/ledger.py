@@ -2,42 +2,71 @@
 
 Every fact row belongs to exactly one waybill (all fact joins match on it), so
 the additive KPI sums per site and day are a sum of per-parcel contributions.
-A micro-batch therefore only has to recompute the parcels it touches: their
+The stream keeps all scans of a parcel in its state, keyed by waybill, and hands
+each micro-batch the parcels it touches with everything known about them. Their
 contribution after the batch minus their contribution before it is added to the
-running sums. A late signature, return or issue scan revises the day it bears
-on, however old, and no row is ever dropped by a time limit.
+running sums. So no batch reads earlier scans from storage, a late signature,
+return or issue scan revises the day it bears on, however old, and no row is ever
+dropped by a time limit.
+
+The state lies in RocksDB on the executors' disks, so it may be far larger than
+their memory; the checkpoint holds its changes. It is spread over as many
+partitions as ``spark.sql.shuffle.partitions`` names when the stream first starts.
 
 Per micro-batch (``foreachBatch``), all writes go to folders named by the batch
 id and replace them, so a batch replayed after a failure produces the same
-state; a commit marker is written last. The running sums hold one row per site
+sums; a commit marker is written last. The running sums hold one row per site
 and day, so each snapshot stays small whatever the scan volume.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelscope.operators import bonus, facts
-from parcelscope.operators.common import bounded_broadcast
 from parcelscope.policy import DEFAULT, Policy
 from parcelscope.sources.schema import GROWING_TABLES
 from parcelscope.sources.tables import read_table
-from parcelscope.streaming.scans import WIDE_SCHEMA, scan_stream, tables_from_wide
+from parcelscope.streaming.scans import scan_stream, tables_from_wide
 
 ARRIVAL_SUM_COLUMNS = ("n_sasc", "h_sasc", "v_sasc", "n_ret", "h_ret", "v_ret")
 DELIVERY_SUM_COLUMNS = ("n_cod", "h_cod", "n_pre", "h_pre", "n_all", "h_or")
 
-# Largest set of touched waybills broadcast to the scans of the store.
-TOUCHED_BROADCAST_ROWS = 2_000_000
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's settings are put back."""
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE_CONF}
+    for k, v in STATE_STORE_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
-def _store_schema() -> T.StructType:
-    return T.StructType([*WIDE_SCHEMA.fields, T.StructField("seq", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+def parcels_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """All scans received so far of each parcel that new scans touch: (waybill, scans).
+
+    ``read_at`` is the same for all scans of a micro-batch, also when it is replayed.
+    """
+    position = (F.col("_metadata.file_modification_time").alias("written"), F.col("_metadata.row_index").alias("row"))
+    scans = scan_stream(spark, location, list(GROWING_TABLES), max_files_per_trigger, *position)
+    known = F.struct(F.unix_micros(F.current_timestamp()).alias("read_at"), *[c for c in scans.columns if c != "waybill"])
+    received = scans.where("waybill is not null").select("waybill", known.alias("scan"))
+    return received.groupBy("waybill").agg(F.collect_list("scan").alias("scans"))
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -62,13 +91,6 @@ class LedgerStream:
 
     # -- storage ------------------------------------------------------------
 
-    @property
-    def store_path(self) -> str:
-        return f"{self.root}/store"
-
-    def _store(self) -> DataFrame:
-        return self.spark.read.schema(_store_schema()).parquet(self.store_path)
-
     def _last_commit_before(self, batch_id: int) -> int | None:
         commits = _read_or_none(self.spark, f"{self.root}/commits")
         if commits is None:
@@ -87,7 +109,7 @@ class LedgerStream:
         amount = (
             rows.where(F.col("table_name") == "amount")
             .groupBy("waybill")
-            .agg(F.max_by(F.col("num"), F.struct("batch_id", "seq")).alias("cod"))
+            .agg(F.max_by(F.col("num"), F.struct("read_at", "written", "row")).alias("cod"))
         )
         t = tables_from_wide(rows, self.site, amount)
         a = bonus.arrival_sums(facts.arrival_facts(t, self.policy), self.policy)
@@ -104,15 +126,13 @@ class LedgerStream:
         return total.where(nonzero)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of wide scan rows into the running sums."""
-        batch_path = f"{self.store_path}/batch_id={batch_id}"
-        batch.withColumn("seq", F.monotonically_increasing_id()).write.mode("overwrite").parquet(batch_path)
-        touched = bounded_broadcast(
-            self.spark.read.parquet(batch_path).select("waybill").distinct(), TOUCHED_BROADCAST_ROWS
-        )
-        store = self._store().join(touched, "waybill", "left_semi")
-        after_a, after_d = self._sums(store.where(F.col("batch_id") <= batch_id))
-        before_a, before_d = self._sums(store.where(F.col("batch_id") < batch_id))
+        """Fold the parcels that one micro-batch touches into the running sums."""
+        path = f"{self.root}/touched/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        scans = self.spark.read.schema(batch.schema).parquet(path).select("waybill", F.inline("scans"))
+        now = scans.agg(F.max("read_at")).first()[0]
+        after_a, after_d = self._sums(scans)
+        before_a, before_d = self._sums(scans.where(F.col("read_at") < F.lit(now)))
         prev = self._last_commit_before(batch_id)
         for kind, after, before, columns in (
             ("arrival", after_a, before_a, ARRIVAL_SUM_COLUMNS),
@@ -158,14 +178,15 @@ def run_ledger_stream(
     """
     site = read_table(spark, location, "site")
     maintainer = LedgerStream(spark, site, root, policy)
-    tables = [t for t in GROWING_TABLES]
-    query = (
-        scan_stream(spark, location, tables, max_files_per_trigger)
-        .writeStream.foreachBatch(maintainer.process)
+    writer = (
+        parcels_stream(spark, location, max_files_per_trigger)
+        .writeStream.outputMode("update")
+        .foreachBatch(maintainer.process)
         .option("checkpointLocation", f"{root}/checkpoint")
         .queryName("bonus_ledger_stream")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = writer.start()
     query.awaitTermination()
     return maintainer.ledger()

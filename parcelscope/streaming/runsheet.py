@@ -73,7 +73,9 @@ class RunsheetStream:
         try:
             touched = self.spark.read.parquet(f"{self.root}/touched")
             items = self.spark.read.schema(ITEM_SCHEMA).parquet(f"{self.root}/items")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":  # only a stream without input has no output yet
+                raise
             return self.spark.createDataFrame(
                 [], "waybill string, site string, delivery_date date, delivery_time timestamp_ntz"
             )
@@ -142,7 +144,9 @@ def run_missort_alerts_stream(
     query.awaitTermination()
     try:
         updates = spark.read.parquet(f"{root}/updates")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "site string, scan_date date, missorted_parcels long")
     latest = F.max_by(F.col("missorted_parcels"), F.col("batch_id"))
     return updates.groupBy("site", "scan_date").agg(latest.cast("long").alias("missorted_parcels"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,8 @@ WIDE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
-def to_wide(df: DataFrame, table: str) -> DataFrame:
-    """Rows of ``table`` as wide rows."""
+def to_wide(df: DataFrame, table: str, *extra: Column) -> DataFrame:
+    """Rows of ``table`` as wide rows, followed by ``extra`` columns."""
     mapping = {wide: model for model, wide in WIDE_COLUMNS[table].items()}
     cols = []
     for f in WIDE_SCHEMA.fields:
@@ -58,7 +58,7 @@ def to_wide(df: DataFrame, table: str) -> DataFrame:
             cols.append(F.col(mapping[f.name]).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def from_wide(wide: DataFrame, table: str) -> DataFrame:
@@ -69,10 +69,10 @@ def from_wide(wide: DataFrame, table: str) -> DataFrame:
 
 
 def scan_stream(
-    spark: SparkSession, location: str, tables: list[str], max_files_per_trigger: int | None = None
+    spark: SparkSession, location: str, tables: list[str], max_files_per_trigger: int | None = None, *extra: Column
 ) -> DataFrame:
-    """The union of the tables' file streams, as wide rows."""
-    streams = [to_wide(read_scan_stream(spark, location, t, max_files_per_trigger), t) for t in tables]
+    """The union of the tables' file streams, as wide rows followed by ``extra`` columns."""
+    streams = [to_wide(read_scan_stream(spark, location, t, max_files_per_trigger), t, *extra) for t in tables]
     return reduce(DataFrame.unionByName, streams)
 
 

@@ -7,6 +7,7 @@ arrives, and the stream is restarted from its checkpoint. The final result
 must equal the batch job over the whole input.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import operations
 from parcelscope.plans import jobs
-from parcelscope.sources.schema import GROWING_TABLES
+from parcelscope.sources.schema import GROWING_TABLES, SCHEMAS
 from parcelscope.sources.tables import load_tables
 from parcelscope.streaming.ingest import ingest_scan_tables
 from parcelscope.streaming.ledger import run_ledger_stream
@@ -92,3 +93,41 @@ def test_ledger_stream_rerun_without_new_files_changes_nothing(spark, staged_inp
     first = _rows(run_ledger_stream(spark, target, root))
     second = _rows(run_ledger_stream(spark, target, root))
     assert first == second
+
+
+def test_late_signature_and_amount_revise_past_days_from_state_alone(spark, tmp_path):
+    """A parcel's later scans arrive in files of their own; earlier files are gone by then."""
+    waybill, day = "KX1", dt.date(2023, 6, 5)
+    at = dt.datetime(2023, 6, 5, 9)
+    files = {
+        "arrival": [(waybill, "S", day, 0.0, at)],
+        "delivery": [(waybill, "S", day, at)],
+        "signed_scans": [(waybill, "S", at, day)],
+        "amount": [(waybill, 0.0)],
+    }
+    spark.createDataFrame([("S", "D1")], "site string, type string").write.parquet(f"{tmp_path}/site.parquet")
+
+    def add(table: str, rows: list, k: int) -> None:
+        spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{tmp_path}/new-{table}-{k}")
+        os.makedirs(f"{tmp_path}/{table}.parquet", exist_ok=True)
+        for name in os.listdir(f"{tmp_path}/new-{table}-{k}"):
+            if name.endswith(".parquet"):
+                os.rename(f"{tmp_path}/new-{table}-{k}/{name}", f"{tmp_path}/{table}.parquet/{k}-{name}")
+
+    def ledger() -> dict:
+        return {r.kpi: (r.rate, r.bonus_volume, r.payable) for r in run_ledger_stream(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+
+    for table in GROWING_TABLES:
+        add(table, [], 0)
+    add("arrival", files["arrival"], 1)
+    add("delivery", files["delivery"], 1)
+    assert ledger() == {"SASC KPI": (0, 0, 0), "Vendor return KPI": (0, 0, 0), "COD": (0, 0, 0), "Open Runsheet": (0, None, 0)}
+    for table in ("arrival", "delivery"):
+        for name in os.listdir(f"{tmp_path}/{table}.parquet"):
+            os.rename(f"{tmp_path}/{table}.parquet/{name}", f"{tmp_path}/new-{table}-1/seen-{name}")
+    add("signed_scans", files["signed_scans"], 2)
+    assert ledger() == {"SASC KPI": (1, 1, 50), "COD": (1, 1, 70), "Open Runsheet": (1, None, None)}
+    add("amount", files["amount"], 3)
+    assert ledger() == {"SASC KPI": (1, 1, 50), "Prepaid": (1, 1, 50), "Open Runsheet": (1, 1, 50)}
+    add("amount", [(waybill, 12.0)], 4)
+    assert ledger()["COD"] == (1, 1, 70)
