@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking, repairs, tracking
+from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking, repairs, tracking, visits
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
@@ -133,6 +133,13 @@ def correction_payout_impact(
     return corrections.correction_payout_impact(load_tables(spark, location), policy, hold_days)
 
 
+def visit_pay_correction(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Each site's pay for arrivals today and if every visit counted once; publishes the scored visits."""
+    t = load_tables(spark, location)
+    merged = publish(visits.visit_facts(t, policy), f"{output_dir(spark, location, policy)}/visit_facts")
+    return visits.visit_pay_correction(facts.arrival_facts(t, policy), merged, policy)
+
+
 def bonus_ledger_deduped(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """The ledger with repeated signature, return and sender rows reduced to one per join key."""
     return ledger_of(load_tables(spark, location), policy.with_(dedupe_scans=True))
