@@ -150,7 +150,7 @@ def return_reason(
         days_between(returned, arrived) <= limit, F.lit("returned_on_time")
     )
     if policy.pending_return_grace:
-        pending = returned.isNull() & (days_between(F.lit(policy.as_of), arrived) <= policy.return_days)
+        pending = returned.isNull() & (days_between(F.lit(policy.as_of), arrived) <= limit)
         out = out.when(pending, F.lit("pending_within_grace"))
     return out.when(returned.isNull(), F.lit("not_returned")).otherwise(F.lit("returned_late"))
 
@@ -168,7 +168,7 @@ def ontime_return_flag(
     With ``policy.exempt_hold_days`` and ``exempt`` given, exempt senders are
     measured against their hold period instead. With
     ``policy.pending_return_grace``, an unsigned parcel with no return scan
-    passes while it is at most ``return_days`` old on ``policy.as_of``.
+    passes while it is no older than its limit on ``policy.as_of``.
     """
     limit: Column = F.lit(policy.return_days)
     if policy.exempt_hold_days is not None and exempt is not None:
@@ -176,7 +176,7 @@ def ontime_return_flag(
     unsigned = signed_time.isNull()
     cond = unsigned & (days_between(returned, arrived) <= limit)
     if policy.pending_return_grace:
-        pending = unsigned & returned.isNull() & (days_between(F.lit(policy.as_of), arrived) <= policy.return_days)
+        pending = unsigned & returned.isNull() & (days_between(F.lit(policy.as_of), arrived) <= limit)
         cond = cond | pending
     return flag(cond)
 

@@ -16,6 +16,9 @@ themselves, so that rule set makes its own pass over the tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import factorial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,3 +151,48 @@ def correction_payout_impact(t: Tables, policy: Policy = DEFAULT, hold_days: int
         .fillna(0, list(RULE_SETS))
         .select("month", "site", "kpi", *[F.col(n).cast("long").alias(n) for n in RULE_SETS])
     )
+
+
+# The corrections that share a site's change in pay, in the order of their bits in a rule set's number.
+SHARING = ("weekend", "pending", "hold", "repeats")
+
+
+def correction_pay_shares(t: Tables, policy: Policy = DEFAULT, hold_days: int = 30) -> DataFrame:
+    """Each site's change in pay under all four corrections, divided fairly among them.
+
+    Corrections affect one another: what the hold period is worth depends on whether
+    repeated returns count. A correction's share is the change it makes when switched on,
+    averaged over all orders of switching on the four (its Shapley value). So the shares
+    of a site add up to its pay under all four minus its pay today. All 16 rule sets are
+    scored in two passes over the tables, as only de-duplication changes the joins; every
+    ledger row then adds its pay to the four shares with a fixed weight.
+    """
+    parts = []
+    for repeats in (False, True):
+        sets = {}
+        for bits in range(8):
+            sets[str(bits + 8 * repeats)] = policy.with_(
+                weekend_by_site_type=bool(bits & 1),
+                pending_return_grace=bool(bits & 2),
+                exempt_hold_days=hold_days if bits & 4 else None,
+                dedupe_scans=repeats,
+            )
+        base = policy.with_(dedupe_scans=repeats)
+        delivery = bonus.delivery_kpi_counts(facts.delivery_facts(t, base), base)
+        shared = delivery.select(F.explode(F.array(*[F.lit(n) for n in sets])).alias("rule_set"), *bonus.COUNT_COLUMNS)
+        parts += [arrival_rule_set_counts(t, sets), shared]
+    paid = _priced(reduce(DataFrame.unionByName, parts), policy)
+    per_set = paid.groupBy("site", "rule_set").agg(F.sum(F.coalesce("payable", F.lit(0))).alias("payable"))
+
+    def weight(number: int, bit: int) -> int:
+        """Of the 24 orders, those in which the correction comes right after, or right before, this rule set."""
+        on = number.bit_count()
+        return factorial(on - 1) * factorial(4 - on) if number & bit else -factorial(on) * factorial(3 - on)
+
+    def share(bit: int) -> Column:
+        weights = F.create_map(*[F.lit(x) for n in range(16) for x in (str(n), weight(n, bit))])
+        return F.sum(F.col("payable") * weights[F.col("rule_set")]) / 24
+
+    shares = F.array(*[F.struct(F.lit(name).alias("correction"), F.col(name).alias("pay_share")) for name in SHARING])
+    sums = per_set.groupBy("site").agg(*[share(1 << i).alias(name) for i, name in enumerate(SHARING)])
+    return sums.select("site", F.inline(shares))

@@ -221,3 +221,40 @@ def payment_type_conflicts(t: Tables) -> DataFrame:
         .where(F.col("arrival_type") != F.col("amount_type"))
         .select("waybill", "arrival_type", "amount_type", "amount_cod")
     )
+
+
+def _pieces(name: Column, length: Column, shift: Column | int) -> Column:
+    """The three pieces, each moved by ``shift`` places, that a name of ``length`` characters is cut into."""
+
+    def piece(i: int) -> Column:
+        start, stop = F.floor(length * i / 3), F.floor(length * (i + 1) / 3)
+        fits = (start + shift >= 0) & (stop + shift <= F.length(name))
+        return F.when(fits, F.struct(length.alias("length"), F.lit(i).alias("piece"), F.substring(name, start + shift + 1, stop - start).alias("text")))
+
+    return F.array_compact(F.array(*[piece(i) for i in range(3)]))
+
+
+def misspelt_site_names(t: Tables) -> DataFrame:
+    """Sites that an unknown site name in the scans may stand for: those at most two edits away.
+
+    Letter case and spacing do not count; an edit inserts, deletes or replaces one
+    character. All candidates are listed, ties too. Two edits leave at least one third of
+    a name as it was, at most two places from where it stood. So names only meet where
+    they share such a piece, and their distance is worked out for those pairs alone.
+    """
+    frames = t.by_table_name()
+    used = _union([frames[table].select(F.col(col).alias("site_value")) for table, col in SITE_COLUMNS])
+    counted = used.groupBy("site_value").agg(F.count(F.lit(1)).alias("rows"))
+    unknown = counted.join(t.site.select(F.col("site").alias("site_value")), "site_value", "left_anti").where("site_value is not null")
+
+    name, length = F.col("name"), F.col("length")
+    asked = unknown.withColumn("name", F.lower(squash_spaces("site_value")))
+    asked = asked.withColumn("length", F.explode(F.sequence(F.greatest(F.length(name) - 2, F.lit(0)), F.length(name) + 2)))
+    asked = asked.withColumn("shift", F.explode(F.array(*[F.lit(i) for i in range(-2, 3)])))
+    asked = asked.select("site_value", "rows", "name", F.explode(_pieces(name, length, F.col("shift"))).alias("piece"))
+    sites = t.site.where("site is not null").select(F.col("site").alias("candidate"), F.lower(squash_spaces("site")).alias("name"))
+    sites = sites.select("candidate", name.alias("site_name"), F.explode(_pieces(name, F.length(name), F.lit(0))).alias("piece"))
+
+    pairs = asked.join(sites, "piece").drop("piece").distinct()
+    edits = F.levenshtein("name", "site_name").alias("edits")
+    return pairs.select("site_value", "candidate", edits, "rows").where("edits <= 2")

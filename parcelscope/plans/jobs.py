@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking, repairs, tracking, visits
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
+from parcelscope.sources.bucketed import write_bucketed
 from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
 
 
@@ -101,6 +102,13 @@ def bonus_ledger(spark: SparkSession, location: str, policy: Policy = DEFAULT) -
     return publish(ledger, f"{output_dir(spark, location, policy)}/bonus_ledger")
 
 
+def bonus_ledger_bucketed(spark: SparkSession, location: str, policy: Policy = DEFAULT, buckets: int = 64) -> DataFrame:
+    """Store the scan tables by waybill, and build the daily ledger from them without moving a scan."""
+    root = output_dir(spark, location)
+    database = f"scans_{root.rsplit('/', 1)[-1]}"
+    return ledger_of(write_bucketed(load_tables(spark, location), database, f"{root}/by_waybill", buckets), policy)
+
+
 # ---- ledger variants ------------------------------------------------------
 
 
@@ -140,6 +148,11 @@ def visit_pay_correction(spark: SparkSession, location: str, policy: Policy = DE
     return visits.visit_pay_correction(facts.arrival_facts(t, policy), merged, policy)
 
 
+def correction_pay_shares(spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of, policy: Policy = DEFAULT) -> DataFrame:
+    """Each site's change in pay under all four rule corrections, divided among them."""
+    return corrections.correction_pay_shares(load_tables(spark, location), policy.with_(as_of=as_of))
+
+
 def bonus_ledger_deduped(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     """The ledger with repeated signature, return and sender rows reduced to one per join key."""
     return ledger_of(load_tables(spark, location), policy.with_(dedupe_scans=True))
@@ -302,6 +315,11 @@ def unknown_sites(spark: SparkSession, location: str) -> DataFrame:
     return quality.unknown_sites(load_tables(spark, location))
 
 
+def misspelt_site_names(spark: SparkSession, location: str) -> DataFrame:
+    """Every site that an unknown site name in the scans may be a misspelling of."""
+    return quality.misspelt_site_names(load_tables(spark, location))
+
+
 def exempt_sender_variants(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
     return quality.exempt_sender_variants(load_tables(spark, location).sender, policy)
 

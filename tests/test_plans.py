@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from parcelscope.operators import facts, operations, quality
 from parcelscope.session import RECOMMENDED_CONF
+from parcelscope.sources.bucketed import read_bucketed, write_bucketed
 from parcelscope.sources.tables import load_tables
 
 
@@ -44,3 +45,17 @@ def test_large_tables_shuffle_once(tables):
 def test_anomalies_read_each_table_at_most_twice(tables):
     found = quality.scan_anomalies(tables)
     assert [len(shuffles_above(found, t)) for t in ("arrival", "signed_scans", "return_scans", "delivery")] == [2, 2, 1, 1]
+
+
+def test_tables_stored_by_waybill_are_joined_without_a_shuffle(tables, tmp_path, small_dir):
+    def exchanges(df: DataFrame) -> int:
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    stored = write_bucketed(tables, "by_waybill", str(tmp_path), buckets=4)
+    for scored in (facts.arrival_facts, facts.delivery_facts):
+        assert exchanges(scored(tables)) > 3
+        assert exchanges(scored(stored)) == 0
+        assert scored(stored).exceptAll(scored(tables)).isEmpty() and scored(stored).count() == scored(tables).count()
+    again = read_bucketed(tables.site.sparkSession, small_dir, "by_waybill_again", str(tmp_path), buckets=4)
+    assert exchanges(facts.arrival_facts(again)) == 0
+    assert facts.arrival_facts(again).count() == facts.arrival_facts(tables).count()
