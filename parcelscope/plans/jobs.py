@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, quality, ranking, repairs, tracking, visits
+from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, outcomes, quality, ranking, repairs, tracking, visits
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.bucketed import write_bucketed
@@ -397,6 +397,16 @@ def site_daily_stock(
     return tracking.site_daily_stock(load_tables(spark, location), lo, hi)
 
 
+def parcel_outcome_curves(spark: SparkSession, location: str, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
+    """How long parcels lie before they are signed for or returned, counting open ones fairly."""
+    return outcomes.parcel_outcome_curves(load_tables(spark, location), as_of)
+
+
+def frequent_journeys(spark: SparkSession, location: str, min_percent: float = 1) -> DataFrame:
+    """The scan sequences that many parcels share, and how often they end in a return."""
+    return outcomes.frequent_journeys(load_tables(spark, location), min_percent)
+
+
 def repair_scan_text(spark: SparkSession, location: str, output: str | None = None, policy: Policy = DEFAULT) -> DataFrame:
     """List misspelt scan values and write repaired copies of the six scan tables to ``output``.
 
