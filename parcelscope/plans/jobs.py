@@ -13,7 +13,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators import approx, bonus, corrections, facts, kpi_views, models, operations, outcomes, quality, ranking, repairs, tracking, visits
+from parcelscope.operators import (
+    approx,
+    bonus,
+    corrections,
+    dependencies,
+    facts,
+    kpi_views,
+    models,
+    operations,
+    outcomes,
+    quality,
+    rank_intervals,
+    ranking,
+    repairs,
+    tracking,
+    visits,
+)
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir
 from parcelscope.sources.bucketed import write_bucketed
@@ -181,6 +197,16 @@ def site_ranking(spark: SparkSession, location: str, policy: Policy = DEFAULT) -
     return ranking.site_ranking(monthly_site_bonus(spark, location, policy))
 
 
+def site_rank_intervals(spark: SparkSession, location: str, seed: int = 0, resamples: int = 200, policy: Policy = DEFAULT) -> DataFrame:
+    """The monthly site ranking, with the range in which chance alone moves each rank."""
+    t = load_tables(spark, location)
+    out = f"{output_dir(spark, location, policy)}/rank_intervals"
+    # The facts feed both the ranking and the resamples.
+    af, df = (publish(f.drop("signed_date", "issue_date"), f"{out}/{name}") for name, f in zip(("arrivals", "deliveries"), _facts(t, policy)))
+    ranked = ranking.site_ranking(ranking.monthly_site_bonus(bonus.bonus_ledger(af, df, policy)))
+    return rank_intervals.site_rank_intervals(af, df, ranked, seed, resamples, policy)
+
+
 def top_sites(spark: SparkSession, location: str, n: int = 20, policy: Policy = DEFAULT) -> DataFrame:
     return ranking.top_sites(monthly_site_bonus(spark, location, policy), n)
 
@@ -303,6 +329,13 @@ def input_checks(spark: SparkSession, location: str) -> DataFrame:
     return quality.input_checks(load_tables(spark, location, validate=True))
 
 
+def column_dependencies(spark: SparkSession, location: str, max_percent: float = 5) -> DataFrame:
+    """Keys and dependencies that hold but for a few rows; publishes the values that break them."""
+    found, broken = dependencies.column_dependencies(load_tables(spark, location), max_percent)
+    publish(broken, f"{output_dir(spark, location)}/broken_dependencies")
+    return found
+
+
 def repeated_scan_report(spark: SparkSession, location: str) -> DataFrame:
     return quality.repeated_scan_report(load_tables(spark, location))
 
