@@ -2,7 +2,7 @@
 
 ``run_monthly_bonus`` is the job a data team schedules: validate the inputs,
 publish the input checks, the two fact tables, the daily ledger and the ranked
-monthly totals. Every output is replaced on a rerun, never appended to, and
+monthly totals. Every rerun writes new runs of its outputs, never into old ones, and
 each stage reads the previous stage's written table, so a lost executor costs
 one stage, not the whole lineage.
 """
@@ -84,8 +84,8 @@ def run_monthly_bonus(
     publish(quality.input_checks(t), out.input_checks)
     t = facts.restrict_period(t, lo, hi)
     missorted = publish(facts.wrong_sorted(t.issue_parcel, policy), out.missorted)
-    af = publish(facts.arrival_facts(t, policy, missorted), out.arrival_facts)
-    df = publish(facts.delivery_facts(t, policy), out.delivery_facts)
+    af = publish(facts.arrival_facts(t, policy, missorted), out.arrival_facts, day="arrival_date")
+    df = publish(facts.delivery_facts(t, policy), out.delivery_facts, day="delivery_date")
     ledger = publish(bonus.bonus_ledger(af, df, policy), out.ledger)
     monthly = ranking.monthly_site_bonus(ledger)
     top = publish(ranking.top_sites(monthly, n), out.top)
@@ -135,7 +135,7 @@ def bonus_period_close(
 
     Writes the period's facts, its closed and its current daily ledger and the
     site statement to a folder of the period under ``output``. Closing the same
-    period again replaces that folder's tables; other periods stay as they are.
+    period again makes a new run of that folder's tables; other periods stay as they are.
     """
     root = f"{output.rstrip('/')}/{lo}-to-{hi}" if output else f"{output_dir(spark, location, policy, lo, hi)}/close"
     t = load_tables(spark, location)

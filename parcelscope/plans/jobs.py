@@ -31,7 +31,7 @@ from parcelscope.operators import (
     visits,
 )
 from parcelscope.policy import DEFAULT, Policy, Target
-from parcelscope.session import publish, run_dir, shared_dir
+from parcelscope.session import publish, run_dir, shared_dir, write_copy
 from parcelscope.sources.bucketed import write_bucketed
 from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
 
@@ -56,7 +56,7 @@ def arrival_facts(
 ) -> DataFrame:
     """Score every arrival, or those dated in [lo, hi], and publish the arrival facts table."""
     t = facts.restrict_period(load_tables(spark, location), lo, hi)
-    return publish(facts.arrival_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/arrival_facts")
+    return publish(facts.arrival_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/arrival_facts", day="arrival_date")
 
 
 def delivery_facts(
@@ -64,7 +64,7 @@ def delivery_facts(
 ) -> DataFrame:
     """Score every delivery attempt, or those dated in [lo, hi], and publish the delivery facts table."""
     t = facts.restrict_period(load_tables(spark, location), lo, hi)
-    return publish(facts.delivery_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/delivery_facts")
+    return publish(facts.delivery_facts(t, policy), f"{output_dir(spark, location, policy, lo, hi)}/delivery_facts", day="delivery_date")
 
 
 def wrong_sorted(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
@@ -447,9 +447,9 @@ def repair_scan_text(spark: SparkSession, location: str, output: str | None = No
     """
     t = load_tables(spark, location)
     output = output or f"{output_dir(spark, location, policy)}/repaired"
-    found = publish(repairs.text_repairs(t, policy), f"{output}/repairs")
+    found = write_copy(repairs.text_repairs(t, policy), f"{output}/repairs")
     for table in repairs.MATCHES:
-        publish(repairs.repaired_table(getattr(t, TABLE_ATTRS[table]), table, found), f"{output}/{table}.parquet")
+        write_copy(repairs.repaired_table(getattr(t, TABLE_ATTRS[table]), table, found), f"{output}/{table}.parquet")
     return found
 
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.parcelscope.output.dir"
 
+# The partition column of published tables that are stored by month.
+MONTH = "stored_month"
+
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and switches joins to
 # broadcast once runtime sizes are known.
@@ -62,8 +69,8 @@ def run_dir(spark: SparkSession, location: str, variant: object = None) -> str:
     It lies under the folder that ``spark.parcelscope.output.dir`` names, which
     keeps published tables and stream progress across sessions; without that
     setting, under the shared folder.
-    Derived from the input location, so rerunning a job over the same input
-    replaces its earlier outputs instead of adding new ones. A ``variant`` (such
+    Derived from the input location, so a rerun over the same input adds a run to
+    the same tables, which ``published`` reads from then on. A ``variant`` (such
     as a non-default rule policy) gets its own sub-folder, derived from its
     ``repr``, so runs under different rules never overwrite each other's tables.
     """
@@ -75,11 +82,42 @@ def run_dir(spark: SparkSession, location: str, variant: object = None) -> str:
     return out
 
 
-def publish(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path``, replacing it, and return the table.
+def publish(df: DataFrame, path: str, day: str | None = None) -> DataFrame:
+    """Write ``df`` as the newest run of the table at ``path``, and return what was written.
+
+    Every run has a folder of its own, and ``published`` reads the newest complete one. So
+    a run that fails leaves the last table in place, and whoever still reads an earlier run
+    keeps its files. With ``day``, a date column, rows are stored by calendar month.
+    Returning the written table also cuts the lineage: readers of the result do not
+    recompute the joins that built it. Old runs are for the storage's retention rule to remove.
+    """
+    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if day is None:
+        df.write.parquet(run)
+    else:
+        df.withColumn(MONTH, F.trunc(day, "month")).write.partitionBy(MONTH).parquet(run)
+    return df.sparkSession.read.parquet(run).select(*df.columns)
+
+
+def published(spark: SparkSession, path: str, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+    """The newest complete run of the table that ``publish`` wrote to ``path``.
 
-    Returning the written table also cuts the lineage: readers of the result do
-    not recompute the joins that built it.
+    ``lo`` and ``hi`` keep the months that hold a day of that period, for tables stored by
+    month; files of other months are not read.
     """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"no complete run of a table at {path}")
+    df = spark.read.parquet(max(status.getPath().getParent().toString() for status in found))
+    if lo is not None:
+        df = df.where(F.col(MONTH) >= F.lit(lo.replace(day=1)))
+    if hi is not None:
+        df = df.where(F.col(MONTH) <= F.lit(hi))
+    return df.drop(MONTH)
+
+
+def write_copy(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a plain table at ``path``, replacing it, for readers that expect one there."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

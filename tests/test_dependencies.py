@@ -9,6 +9,7 @@ import pytest
 
 from parcelscope.operators.dependencies import column_dependencies
 from parcelscope.plans import jobs
+from parcelscope.session import published
 from parcelscope.sources.schema import SCHEMAS
 from parcelscope.sources.tables import load_tables, tables_from_frames
 
@@ -53,7 +54,7 @@ def test_planted_dependency_and_the_values_that_break_it(spark):
 
 def test_job_publishes_the_breaks(spark, small_dir):
     found = jobs.column_dependencies(spark, small_dir)
-    broken = spark.read.parquet(f"{jobs.output_dir(spark, small_dir)}/broken_dependencies")
+    broken = published(spark, f"{jobs.output_dir(spark, small_dir)}/broken_dependencies")
     pair = ["table_name", "determinant", "dependent"]
     sums = {tuple(r)[:3]: r.n for r in broken.groupBy(*pair).agg({"violations": "sum"}).toDF(*pair, "n").collect()}
     assert sums == {tuple(r)[:3]: r.violations for r in found.collect() if r.violations}
