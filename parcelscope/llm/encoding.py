@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -39,14 +40,16 @@ class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the words of the latest texts.
 
     ``remember`` is how many words are held before the older ones are forgotten.
-    Texts are worked on in portions of about ``portion`` bytes. Strings that look
-    like special tokens count as ordinary text: a document that quotes an end
-    marker does not end there.
+    Texts are worked on in portions of about ``portion`` bytes. A special token that
+    stands in a text gets its own id, as the tokenizer has it; with ``quote_special`` it
+    counts as ordinary text, so a document that quotes an end marker does not end there.
     """
 
-    def __init__(self, path: str, remember: int = 600_000, portion: int = 1 << 23):
+    def __init__(self, path: str, remember: int = 600_000, portion: int = 1 << 23, quote_special: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = quote_special
+        special = [] if quote_special else [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.stays_whole = "|".join([_OTHER_SPACE, *map(re.escape, special)])
         self.remember = remember
         self.portion = portion
         self.known: dict[str, bytes] = {}
@@ -65,7 +68,7 @@ class TextEncoder:
 
     def _encode_portion(self, texts: pa.Array) -> list[bytes]:
         whole, wide = (
-            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in (_OTHER_SPACE, _WIDE_GAP)
+            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in (self.stays_whole, _WIDE_GAP)
         )
         out = [b""] * len(texts)
         for row in np.flatnonzero(whole):

@@ -376,7 +376,7 @@ def test_token_store_round_trip(docs, spark, nothing):
 
 
 def test_encoder_agrees_with_the_tokenizer():
-    texts = ["it's a_b c__d 'twas ''s x!?.y 12ab3 \t\n  a  b\n\n c", "naïve—dash “quoted” text’s", "á b  c d  e", "  in  ", "$5.00"]
+    texts = ["it's a_b c__d 'twas ''s x!?.y 12ab3 \t\n  a  b\n\n c", "naïve—dash “quoted” text’s", "á b  c d  e", "  in  ", "$5.00", "an <|endoftext|>end. <|endoftext|>"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}", remember=5, portion=40)
         for given in (texts * 2, texts[::-1], [], [None], ["", None, "a\0b. c", "x" * 500 + " y, z.", "e. \u0301f.\u0301 g"]):
