@@ -5,11 +5,17 @@ which rules most documents out early. The rest meet in blocks by their rarest
 runs. In a block, the sets lie in a prefix tree, and each set walks the tree once:
 documents that start alike are compared together, and a branch is left as soon as
 the lengths that remain cannot reach the wanted similarity.
+
+Only groups are wanted, not pairs. A block too large for one task is therefore first
+linked in random parts, which joins large groups of near copies at the cost of
+sending each set once. Runs whose documents are all in one group by then are settled,
+and only documents with other runs go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +68,13 @@ class PrefixTree:
             x = self.parent[x]
         return x
 
-    def add(self, tokens: np.ndarray) -> None:
-        """Link a set (ascending tokens) with all similar ones in the tree, then put it there."""
+    def add(self, tokens: np.ndarray, known: int | None = None) -> None:
+        """Link a set (ascending tokens) with all similar ones in the tree, then put it there.
+
+        ``known`` is an earlier set that this one is known to be connected with.
+        """
         x = len(self.parent)
-        self.parent.append(x)
+        self.parent.append(x if known is None else known)
         self.sizes.append(len(tokens))
         self._link(x, tokens)
         self._insert(x, tokens)
@@ -124,16 +133,20 @@ class PrefixTree:
             node, at = child, at + k
 
 
-def link_sets(ids: list, sets: list[np.ndarray], percent: int) -> Iterator[tuple]:
-    """Connect the sets whose Jaccard similarity is at least ``percent``: pairs (id, id), one less than sets in a group."""
+def link_sets(ids: list, sets: list[np.ndarray], percent: int, known: list | None = None) -> Iterator[tuple]:
+    """Connect the sets whose Jaccard similarity is at least ``percent``: pairs (id, id), one less than sets in a group.
+
+    Sets with the same value in ``known`` are connected from the start.
+    """
     _, tokens, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Common tokens first, so that similar sets start alike and share branches.
     order = np.empty(len(count), np.int64)
     order[np.argsort(-count, kind="stable")] = np.arange(len(count))
     ordered = [np.sort(x) for x in np.split(order[tokens], np.cumsum([len(s) for s in sets])[:-1])]
-    tree = PrefixTree(len(count), percent)
-    for tokens in ordered:
-        tree.add(tokens)
+    tree, first = PrefixTree(len(count), percent), {}
+    for i, (tokens, group) in enumerate(zip(ordered, known or ids, strict=True)):
+        tree.add(tokens, first.get(group))
+        first.setdefault(group, i)
     for i, x in enumerate(ids):
         if (root := tree.find(i)) != i:
             yield x, ids[root]
@@ -178,53 +191,100 @@ def _candidates(docs: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, block_docs: int = 4000) -> DataFrame:
-    """Group documents linked by a similarity of at least ``percent`` of their five-word runs.
+def _blocks(held: DataFrame) -> DataFrame:
+    """Documents that may have to be compared, by block: (doc_id, known, block, size).
 
-    ``docs`` has doc_id and text. Returns one row per doc_id: n_shingles and
-    component_id, the smallest doc_id that links lead to. Texts without words, and
-    null texts, have no runs and stay alone. Repeated rows of a doc_id count once;
-    rows without a doc_id are left out.
-    Blocks of more than ``block_docs`` documents are compared part by part.
+    ``held`` has doc_id, key and known, the document's group so far. A run joins its
+    documents to one block unless all of them are in one group already.
     """
-    copies = exact_copies(docs)
-    found = _candidates(docs, copies, percent)
+    keys = held.groupBy("key").agg(F.min("doc_id").alias("first"), F.min("known").alias("low"), F.max("known").alias("high"))
+    joined = held.join(keys.where("low < high").select("key", "first"), "key")
+    found = components(joined.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    found = write_stage(found.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "similar-blocks")
+    sizes = found.groupBy("block").agg(F.count("*").alias("size"))
+    return found.join(sizes, "block").join(held.select("doc_id", "known").distinct(), "doc_id")
 
-    # Documents that share a rare run belong to one block.
-    keys = found.select("doc_id", F.explode("keys").alias("key"))
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    blocks = components(keys.join(first, "key").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    blocks = write_stage(blocks, "similar-blocks")
-
-    parts = blocks.groupBy("component").agg(F.ceil(F.count("*") / block_docs).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    placed = blocks.join(parts, "component").select("node", "component", part.alias("part"), other.alias("other"))
-    placed = placed.select(
-        F.col("node").alias("doc_id"),
-        F.struct("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"),
-    )
-    n_groups = max(1, -(-blocks.count() // block_docs))
+
+def _in_random_parts(blocks: DataFrame, block_docs: int, turn: int) -> DataFrame:
+    """Deal each block to parts of about ``block_docs`` documents, each document to one of them."""
+    part = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.ceil(F.col("size") / block_docs))
+    return blocks.select("doc_id", "known", F.struct("block", part.alias("low"), part.alias("high")).alias("place"))
+
+
+def _part_by_part(blocks: DataFrame, block_docs: int) -> DataFrame:
+    """Deal each block to pairs of parts, so that any two documents of different groups meet.
+
+    The largest group of a block has parts of its own, which do not meet each other. So
+    its documents are sent as often as the others fill a part, which is once as a rule.
+    """
+    groups = blocks.groupBy("block", "known").agg(F.count("*").alias("n"))
+    most = groups.groupBy("block").agg(F.max(F.struct("n", "known")).alias("most"))
+    split = F.col("size") > block_docs
+    own = F.when(split, F.ceil(F.col("most.n") / block_docs)).otherwise(0).cast("long")
+    rest = F.when(split, F.ceil((F.col("size") - F.col("most.n")) / block_docs)).otherwise(1).cast("long")
+    dealt = blocks.join(most, "block").select("doc_id", "block", "known", "most", own.alias("own"), rest.alias("rest"))
+    in_own = (F.col("own") > 0) & (F.col("known") == F.col("most.known"))
+    turn = F.xxhash64("doc_id")
+    part = F.when(in_own, F.pmod(turn, F.col("own"))).otherwise(F.col("own") + F.pmod(turn, F.col("rest")))
+    others = F.sequence(F.when(in_own, F.col("own")).otherwise(F.lit(0).cast("long")), F.col("own") + F.col("rest") - 1)
+    dealt = dealt.select("doc_id", "known", "block", part.alias("part"), F.explode(others).alias("other"))
+    place = F.struct("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return dealt.select("doc_id", "known", place.alias("place"))
+
+
+def _links(found: DataFrame, placed: DataFrame, percent: int, block_docs: int) -> DataFrame:
+    """Compare the documents of each place: pairs (a, b) that connect similar ones."""
 
     def link(table: pa.Table) -> pa.Table:
-        of_block: dict[tuple, list[int]] = {}
-        for row, block in enumerate(table.column("block").to_pylist()):
-            of_block.setdefault(tuple(block.values()), []).append(row)
+        at_place: dict[tuple, list[int]] = {}
+        for row, place in enumerate(table.column("place").to_pylist()):
+            at_place.setdefault(tuple(place.values()), []).append(row)
         pairs = []
-        for rows in of_block.values():
+        for rows in at_place.values():
             part = table.take(pa.array(rows))
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column("runs")]
-            pairs += link_sets(part.column("doc_id").to_pylist(), sets, percent)
+            pairs += link_sets(part.column("doc_id").to_pylist(), sets, percent, part.column("known").to_pylist())
         kind = table.schema.field("doc_id").type
         return pa.table({c: pa.array([p[k] for p in pairs], kind) for k, c in enumerate("ab")})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    group = F.pmod(F.xxhash64("block"), F.lit(8 * n_groups)).alias("group")
-    linked = (
-        found.select("doc_id", "runs").join(placed, "doc_id").select("doc_id", "runs", "block", group)
-        .groupBy("group").applyInArrow(link, f"a {kind}, b {kind}")
-    )
-    groups = components(linked).select(F.col("node").alias("original"), "component")
+    kind = found.schema["doc_id"].dataType.simpleString()
+    n_groups = max(1, -(-placed.count() // block_docs))
+    group = F.pmod(F.xxhash64("place"), F.lit(8 * n_groups)).alias("group")
+    sets = found.select("doc_id", "runs").join(placed, "doc_id").select("doc_id", "runs", "known", "place", group)
+    return write_stage(sets.groupBy("group").applyInArrow(link, f"a {kind}, b {kind}"), "similar-links")
+
+
+def _groups(found: DataFrame, percent: int, block_docs: int) -> DataFrame:
+    """The group of each document that is similar to another: (node, component)."""
+    held = found.select("doc_id", F.explode("keys").alias("key"), F.col("doc_id").alias("known"))
+    links: list[DataFrame] = []
+    for turn in range(3):
+        blocks = _blocks(held)
+        placed = _in_random_parts(blocks, block_docs, turn) if turn < 2 else _part_by_part(blocks, block_docs)
+        links.append(_links(found, placed, percent, block_docs))
+        groups = components(reduce(DataFrame.unionByName, links))
+        large = blocks.where(F.col("size") > block_docs).select("doc_id")
+        if turn == 2 or large.isEmpty():
+            break
+        # Smaller blocks are done: all their documents have met.
+        now = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        now = now.select("doc_id", F.coalesce("component", "doc_id").alias("known"))
+        held = write_stage(held.select("doc_id", "key").join(now, "doc_id"), "similar-open")
+    return groups
+
+
+def similar_documents(docs: DataFrame, percent: int = 75, block_docs: int = 4000) -> DataFrame:
+    """Group documents linked by a similarity of at least ``percent`` of their five-word runs.
+
+    ``docs`` has doc_id and text. Returns one row per doc_id: n_shingles and
+    component_id, the smallest doc_id that links lead to. Texts without words, and
+    null texts, have no runs and stay alone. Repeated rows of a doc_id count once;
+    rows without a doc_id are left out. An empty table gives no rows.
+    At most about twice ``block_docs`` documents are compared at a time.
+    """
+    copies = exact_copies(docs)
+    found = _candidates(docs, copies, percent)
+    groups = _groups(found, percent, block_docs).select(F.col("node").alias("original"), "component")
 
     shown = found.select("doc_id", "n_shingles", F.col("doc_id").alias("original")).unionByName(
         copies.join(found.select(F.col("doc_id").alias("original"), "n_shingles"), "original").select(

@@ -132,6 +132,37 @@ def test_similar_documents_match_pairwise_comparison(docs, nothing):
     assert similar_sets.similar_documents(nothing).count() == 0
 
 
+def test_similar_documents_in_large_blocks_match_pairwise_comparison(spark):
+    draw = random.Random(11)
+    texts = []
+    # One large group of differing near copies, and others that share its rare runs.
+    for seed, copies in ((300, 60), (301, 12), (302, 3)):
+        words = made_up(120, seed, 5000).split()
+        for _ in range(copies):
+            k = draw.randrange(120)
+            texts.append(words[:k] + [f"own{len(texts)}"] + words[k + 1 :])
+    texts += [texts[0][:70] + texts[61][60:110], texts[1][:70] + texts[61][60:110], texts[2][:95], texts[73][:50] + texts[3][:60]]
+    draw.shuffle(texts)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = similar_sets.similar_documents(docs, block_docs=10).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_large_blocks_send_each_set_a_few_times(spark):
+    rows = [(i, i if i < 90 else 0, 0, 9_090) for i in range(9_090)]
+    blocks = spark.createDataFrame(rows, "doc_id long, known long, block long, size long")
+    sent = similar_sets._part_by_part(blocks, 100).groupBy("known").agg({"doc_id": "count"}).collect()
+    # The 9,001 documents of the large group go to the one part of all others.
+    assert {r[0]: r[1] for r in sent} == {0: 9_001} | {i: 92 for i in range(1, 90)}
+
+
 def test_prefix_tree_links_all_similar_sets():
     draw = np.random.default_rng(5)
     base = [np.unique(draw.integers(0, 60, 30)) for _ in range(6)]
