@@ -19,10 +19,12 @@ from parcelscope.sources.schema import SCHEMAS
 # Sketches of 2^12 entries estimate shares of common values within about 2 %.
 SKETCH_BITS = 12
 
+KINDS = ("number", "text", "time")
 
-def _plain(name: str) -> tuple[Column, Column]:
-    """A column's value as text that does not depend on its stored type, and whether it is a number, a time or text."""
-    text = F.trim(F.col(f"`{name}`").cast("string"))
+
+def _plain(text: Column) -> tuple[Column, Column]:
+    """A value as text that does not depend on its stored type, and whether it is a number, a time or text."""
+    text = F.trim(text)
     # Casts that fail are slow, so only what looks like a number or a time is cast.
     number = F.when(text.rlike(r"^[+-]?[0-9.]+(E[+-]?[0-9]+)?$"), text.try_cast("double"))
     time = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp_ntz"))
@@ -40,18 +42,18 @@ def _sketches(frames: Mapping[str, DataFrame], keys: Mapping[str, str] | None =
     for table, df in frames.items():
         if keys is not None and table not in keys:
             continue
-        columns = []
-        for i, name in enumerate(df.columns):
-            value, kind = _plain(name)
-            if keys is not None:
-                value = F.when(value.isNotNull(), F.xxhash64(_plain(keys[table])[0], value))
-            columns += [F.theta_sketch_agg(value, SKETCH_BITS).alias(f"sketch{i}"), F.mode(kind, True).alias(f"kind{i}")]
-        rows = [
-            F.struct(F.lit(name).alias("column"), F.col(f"kind{i}").alias("kind"), F.col(f"sketch{i}").alias("sketch"))
-            for i, name in enumerate(df.columns)
-        ]
-        found.append(df.agg(*columns).select(F.lit(table).alias("table"), F.inline(F.array(*rows))))
-    return reduce(DataFrame.unionByName, found)
+        key = F.lit(None) if keys is None else F.col(f"`{keys[table]}`")
+        cells = [F.struct(F.lit(name).alias("column"), F.col(f"`{name}`").cast("string").alias("value")) for name in df.columns]
+        found.append(df.select(F.lit(table).alias("table"), key.cast("string").alias("key"), F.inline(F.array(*cells))))
+    # A row per value, so that the plan does not grow with the columns; tasks keep one sketch per column.
+    value, kind = _plain(F.col("value"))
+    cells = reduce(DataFrame.unionByName, found).select("table", "column", "key", value.alias("value"), kind.alias("kind"))
+    if keys is not None:
+        cells = cells.withColumn("value", F.when(F.col("value").isNotNull(), F.xxhash64(_plain(F.col("key"))[0], "value")))
+    counts = [F.count_if(F.col("kind") == k) for k in KINDS]
+    most = F.greatest(*counts)
+    kind = F.coalesce(*[F.when((most > 0) & (n == most), F.lit(k)) for k, n in zip(KINDS, counts)])
+    return cells.groupBy("table", "column").agg(kind.alias("kind"), F.theta_sketch_agg("value", SKETCH_BITS).alias("sketch"))
 
 
 def _compared(model: DataFrame, user: DataFrame) -> DataFrame:

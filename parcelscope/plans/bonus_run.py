@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators import bonus, facts, quality, ranking
+from parcelscope.operators import bonus, facts, quality, ranking, statements
 from parcelscope.operators.bonus import LEDGER_COLUMNS
 from parcelscope.plans.jobs import ledger_of, output_dir
 from parcelscope.policy import DEFAULT, Policy
@@ -147,6 +147,23 @@ def bonus_period_close(
     return publish(site_statement(closed, current), f"{root}/site_statement")
 
 
+def site_bonus_statements(spark: SparkSession, location: str, policy: Policy = DEFAULT) -> DataFrame:
+    """Write every site's monthly bonus statement, and return the lines of all that name a parcel.
+
+    Each statement is a folder of its own, ``stored_month=<month>/stored_site=<site>``, in
+    the newest run of the ``site_statements`` table, so a site can be given its folder alone.
+    A rerun's statements take the place of the earlier ones.
+    """
+    root = f"{output_dir(spark, location, policy)}/statements"
+    t = load_tables(spark, location)
+    arrivals = publish(facts.arrival_facts(t, policy), f"{root}/arrival_facts")
+    attempts = publish(facts.delivery_facts(t, policy), f"{root}/delivery_facts")
+    ledger = publish(bonus.bonus_ledger(arrivals, attempts, policy), f"{root}/ledger")
+    lines = statements.statement_lines(statements.paid_parcels(arrivals, attempts, ledger, policy), ledger)
+    written = publish(lines, f"{root}/site_statements", day="month", site="site")
+    return written.where("waybill IS NOT NULL").select(*statements.LINE_COLUMNS)
+
+
 # ---- keeping a persisted ledger current ----------------------------------------
 
 

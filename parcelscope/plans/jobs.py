@@ -10,6 +10,8 @@ written table.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +29,14 @@ from parcelscope.operators import (
     rank_intervals,
     ranking,
     repairs,
+    sharing,
     tracking,
     visits,
 )
 from parcelscope.policy import DEFAULT, Policy, Target
 from parcelscope.session import publish, run_dir, shared_dir, write_copy
 from parcelscope.sources.bucketed import write_bucketed
-from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables
+from parcelscope.sources.tables import TABLE_ATTRS, Tables, load_tables, table_path
 
 
 def output_dir(
@@ -453,6 +456,22 @@ def repair_scan_text(spark: SparkSession, location: str, output: str | None = No
     return found
 
 
+def shareable_copy(
+    spark: SparkSession, location: str, secret: str | None = None, output: str | None = None, policy: Policy = DEFAULT
+) -> DataFrame:
+    """Write copies of all tables that name no parcel, site or vendor, and sum up the ledger that they yield.
+
+    The copies lie in ``output``, a folder that must not hold any yet, as ``<table>.parquet``;
+    by default each run makes a folder of its own. With the same ``secret``, copies of
+    different runs use the same tokens. Without one, a random secret is used and forgotten.
+    """
+    t = load_tables(spark, location)
+    output = output or f"{output_dir(spark, location, policy)}/shareable/{uuid.uuid4().hex}"
+    for table, df in sharing.shareable_tables(t, secret or secrets.token_hex(32), policy).by_table_name().items():
+        df.write.parquet(table_path(output, table))
+    return sharing.ledger_summary(ledger_of(load_tables(spark, output), policy))
+
+
 # ---- approximate and sampled ----------------------------------------------
 
 

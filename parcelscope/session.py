@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.parcelscope.output.dir"
 
-# The partition column of published tables that are stored by month.
+# The partition columns of published tables that are stored by month, or by month and site.
 MONTH = "stored_month"
+SITE = "stored_site"
 
 # Settings the jobs are designed for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and switches joins to
@@ -82,18 +83,23 @@ def run_dir(spark: SparkSession, location: str, variant: object = None) -> str:
     return out
 
 
-def publish(df: DataFrame, path: str, day: str | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, day: str | None = None, site: str | None = None) -> DataFrame:
     """Write ``df`` as the newest run of the table at ``path``, and return what was written.
 
     Every run has a folder of its own, and ``published`` reads the newest complete one. So
     a run that fails leaves the last table in place, and whoever still reads an earlier run
-    keeps its files. With ``day``, a date column, rows are stored by calendar month.
+    keeps its files. With ``day``, a date column, rows are stored by calendar month; with
+    ``site`` too, each month and site has a folder of its own, which holds all columns.
     Returning the written table also cuts the lineage: readers of the result do not
     recompute the joins that built it. Old runs are for the storage's retention rule to remove.
     """
     run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if day is None:
         df.write.parquet(run)
+    elif site is not None:
+        # Rows of one folder meet in few tasks, so in few files; a busy site's are split.
+        stored = df.withColumn(MONTH, F.trunc(day, "month")).withColumn(SITE, F.col(site))
+        stored.hint("rebalance", MONTH, SITE).write.partitionBy(MONTH, SITE).parquet(run)
     else:
         df.withColumn(MONTH, F.trunc(day, "month")).write.partitionBy(MONTH).parquet(run)
     return df.sparkSession.read.parquet(run).select(*df.columns)
@@ -114,7 +120,7 @@ def published(spark: SparkSession, path: str, lo: dt.date | None = None, hi: dt.
         df = df.where(F.col(MONTH) >= F.lit(lo.replace(day=1)))
     if hi is not None:
         df = df.where(F.col(MONTH) <= F.lit(hi))
-    return df.drop(MONTH)
+    return df.drop(MONTH, SITE)
 
 
 def write_copy(df: DataFrame, path: str) -> DataFrame:
