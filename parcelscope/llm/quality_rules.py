@@ -41,10 +41,25 @@ RULES = (
     Rule("mostly_capitals", 3, lambda: 10 * F.col("n_capitals") > 4 * F.col("n_letters")),
     Rule("repeated_lines", 4, lambda: 2 * F.col("n_dup_lines") > F.col("n_lines")),
     Rule("odd_word_length", 5, lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 25 * F.col("n_words"))),
+    Rule("few_real_words", 6, lambda: 10 * F.col("n_lettered_words") < 7 * F.col("n_words")),
+    Rule("mostly_bullets", 7, lambda: (F.col("n_lines") > 2) & (10 * F.col("n_bullet_lines") > 9 * F.col("n_lines"))),
+    Rule("cut_off_lines", 8, lambda: (F.col("n_lines") > 2) & (10 * F.col("n_ellipsis_lines") > 3 * F.col("n_lines"))),
 )
 
+# Raised when a rule's condition or a measurement changes; stored with every ledger row.
+RULES_VERSION = 2
+
 BASE = Policy("base", ("too_short", "repeats_itself"))
-FULL = Policy("full", tuple(r.name for r in RULES))
+FULL = Policy("full-2", tuple(r.name for r in RULES))
+
+
+# Measurements that count the matches of a pattern.
+COUNTED = {
+    # From a word's first letter to its end, so once for each word that has a letter.
+    "n_lettered_words": r"\p{L}[^\x20\x09-\x0D]*",
+    "n_bullet_lines": r"(?:\A|\n)[\x20\t]*[-*\u2022\u2023\u25E6\u25CF\u25AA\u2013][\x20\t]+[^\x20\x09-\x0D]",
+    "n_ellipsis_lines": r"(?:\.\.\.|\u2026)[\x20\t\r]*(?:\n|\z)",
+}
 
 
 def mask(policy: Policy, rules: Sequence[Rule] = RULES) -> int:
@@ -70,8 +85,9 @@ def _measure(rows: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace(text, r"\P{L}+", "")).cast("long").alias("n_letters"),
         F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
+        *[F.regexp_count(text, F.lit(pattern)).cast("long").alias(name) for name, pattern in COUNTED.items()],
     )
-    kept += ["n_symbols", "n_letters", "n_capitals"]
+    kept += ["n_symbols", "n_letters", "n_capitals", *COUNTED]
 
     w = F.col("_words")
     starts = F.when(F.size(w) >= 3, F.sequence(F.lit(0), F.size(w) - 3)).otherwise(F.array().cast("array<int>"))
@@ -119,8 +135,9 @@ def rule_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",), rules: Seque
     """Evaluate every rule once on ``docs`` (column ``text``) and store the outcome.
 
     Returns the written ledger: ``doc`` (a struct of the columns named in
-    ``keep``, so that none can clash with a measurement), the measurements, and
-    ``failures``, with bit ``rule.bit`` set for each broken rule. One row per
+    ``keep``, so that none can clash with a measurement), the measurements,
+    ``failures``, with bit ``rule.bit`` set for each broken rule, and the
+    ``rules_version`` that set them. One row per
     input row; repeated rows stay. A null or empty text has no words and is too
     short. No rows give an empty ledger.
     """
@@ -128,7 +145,8 @@ def rule_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",), rules: Seque
     failures = F.lit(0).cast("long")
     for rule in rules:
         failures = failures.bitwiseOR(F.when(rule.fails(), F.lit(1 << rule.bit)).otherwise(F.lit(0)).cast("long"))
-    return write_stage(measured.withColumn("failures", failures), "rule-ledger")
+    judged = measured.withColumn("failures", failures).withColumn("rules_version", F.lit(RULES_VERSION))
+    return write_stage(judged, "rule-ledger")
 
 
 def breaks(policy: Policy, rules: Sequence[Rule] = RULES) -> Column:

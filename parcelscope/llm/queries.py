@@ -45,13 +45,18 @@ def quality_ledger(spark: SparkSession, location: str) -> DataFrame:
         quality_rules.breaks(quality_rules.BASE).alias("base_failed"),
         (~quality_rules.breaks(quality_rules.FULL)).alias("kept"),
         "failures",
+        "rules_version",
+        F.lit(quality_rules.FULL.version).alias("policy"),
     )
 
 
-def secret_findings(spark: SparkSession, location: str) -> DataFrame:
-    """Secrets in every document, as counts and as ``kind:start:end`` spans."""
+def secret_findings(spark: SparkSession, location: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, as counts and as ``kind:start:end`` spans.
+
+    With a ``ledger`` folder that earlier runs wrote to, only texts that they did not see are scanned.
+    """
     docs = _table(spark, location, "documents").select(F.col("doc_id").alias("path"), F.col("text").alias("content"))
-    found = secret_scan.scan_versions(docs, new_folder(spark, "secret-ledger"))
+    found = secret_scan.scan_versions(docs, ledger or new_folder(spark, "secret-ledger"))
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret: matches of ``pattern`` whose group ``value`` has ``at_least`` characters."""
+    """A kind of secret: matches of ``pattern`` whose group ``value`` has ``at_least`` characters.
+
+    With ``random``, the value must also look drawn at random, which long names and slugs don't.
+    """
 
     kind: str
     pattern: str
     value: int = 0
     at_least: int = 1
+    random: bool = False
 
 
 SECRET_RULES = (
@@ -40,6 +43,15 @@ SECRET_RULES = (
     # A run of hexadecimal digits shorter than this can be skipped by the pattern itself.
     SecretRule("hex", r"[0-9a-f]{32,}", at_least=32),
     SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    # Key formats that their issuers document.
+    SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{50,})"),
+    SecretRule("gitlab", r"\bglpat-[A-Za-z0-9_-]{20,}"),
+    SecretRule("slack", r"\bxox[abeprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    SecretRule("url_login", r"\b[a-z][a-z0-9+]{1,20}://[^\x20\x09-\x0D/:@]{1,64}:([^\x20\x09-\x0D/:@]{4,128})@", value=1),
+    SecretRule("random", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9]{40,128}(?![A-Za-z0-9+/=_-])", random=True),
 )
 
 # Raised when the scan itself changes its results, so that ledgers are scanned anew.
@@ -53,10 +65,24 @@ def rules_version(rules: Sequence[SecretRule] = SECRET_RULES) -> str:
     return hashlib.sha256(repr([SCAN_VERSION, *(astuple(r) for r in rules)]).encode()).hexdigest()[:16]
 
 
+def _looks_random(value: Column) -> Column:
+    """Capitals, small letters, three digits or more, and 20 different characters.
+
+    Fewer than 1 in 50 random strings of 40 letters and digits fail this.
+    """
+    mixed = value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9].*[0-9].*[0-9]")
+    return mixed & (F.size(F.array_distinct(F.split(value, ""))) >= 20)
+
+
 def _matches(content: Column, rule: SecretRule, rank: int) -> Column:
     """Lengths of the rule's matches and of the text before each, or null if there is none."""
     found = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(0))
     value = F.regexp_extract_all(content, F.lit(rule.pattern), F.lit(rule.value))
+
+    def counts(v: Column) -> Column:
+        long_enough = F.length(v) >= rule.at_least
+        return long_enough & _looks_random(v) if rule.random else long_enough
+
     return F.when(
         content.rlike(rule.pattern),
         F.struct(
@@ -65,7 +91,7 @@ def _matches(content: Column, rule: SecretRule, rank: int) -> Column:
             F.arrays_zip(
                 F.transform(F.split(content, rule.pattern), F.length).alias("gap"),
                 F.transform(found, F.length).alias("length"),
-                F.transform(value, lambda v: F.length(v) >= rule.at_least).alias("counts"),
+                F.transform(value, counts).alias("counts"),
             ).alias("matches"),
         ),
     )
