@@ -10,6 +10,7 @@ one stage, not the whole lineage.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,11 +82,19 @@ def run_monthly_bonus(
     ``hi``, only arrivals and attempts of that period are scored; the checks
     always cover the whole tables.
     """
-    publish(quality.input_checks(t), out.input_checks)
-    t = facts.restrict_period(t, lo, hi)
-    missorted = publish(facts.wrong_sorted(t.issue_parcel, policy), out.missorted)
-    af = publish(facts.arrival_facts(t, policy, missorted), out.arrival_facts, day="arrival_date")
-    df = publish(facts.delivery_facts(t, policy), out.delivery_facts, day="delivery_date")
+    period = facts.restrict_period(t, lo, hi)
+
+    def arrivals() -> DataFrame:
+        missorted = publish(facts.wrong_sorted(t.issue_parcel, policy), out.missorted)
+        return publish(facts.arrival_facts(period, policy, missorted), out.arrival_facts, day="arrival_date")
+
+    # None of these needs another, so the last tasks of one leave room for the next.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        checks = pool.submit(lambda: publish(quality.input_checks(t), out.input_checks))
+        af = pool.submit(arrivals)
+        df = publish(facts.delivery_facts(period, policy), out.delivery_facts, day="delivery_date")
+        checks.result()
+        af = af.result()
     ledger = publish(bonus.bonus_ledger(af, df, policy), out.ledger)
     monthly = ranking.monthly_site_bonus(ledger)
     top = publish(ranking.top_sites(monthly, n), out.top)
