@@ -87,7 +87,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     document), n_words and n_equal of the longest overlap. Up to ``reach`` words on
     each side of a hit are compared; overlaps that touch are one, so a passage may
     be of any length. Null and empty texts match nothing, nor do
-    items of fewer words than the shortest mask.
+    items of fewer words than the shortest mask. Repeated rows are reported once; if
+    either table is empty, there are no rows.
     """
 
     def seed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -170,8 +170,9 @@ def hard_negatives(
 
     Rows without a vec_id, label or vector, and vectors with a null or non-finite
     component, take no part. Vectors of different size are never compared. Rows that
-    repeat a vec_id count as vectors of their own, but an anchor searches once. Every anchor meets every vector, in parts of up to
-    ``part_rows`` vectors, whatever their labels.
+    repeat a vec_id count as vectors of their own, but an anchor searches once. An empty
+    table gives no rows. Every anchor meets every vector, in parts of up to ``part_rows``
+    vectors, whatever their labels.
     """
     value = F.transform("embedding", lambda x: x.cast("double"))
     finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

@@ -105,7 +105,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``line`` counts from 0 and is null where the whole text is the licence. A text
     of one line is reported as that line. Null and empty texts, and texts without
-    letters or digits, match nothing; repeated rows are reported each.
+    letters or digits, match nothing; repeated rows are reported each. An empty
+    table gives no rows.
     """
     # The list of licences is part of this package, a few hundred short rows at most.
     known = F.broadcast(known_licenses(docs))

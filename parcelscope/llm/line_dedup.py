@@ -109,8 +109,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10, count_as: str |
     Earlier means in a document with a smaller doc_id, or further up in the same
     one. Lines are compared as they are; lines without a word are no part of a run
     and stay. Returns the columns of ``docs`` with the remaining text and, if
-    ``count_as`` names it, the number of lines removed. A null text stays null and a null doc_id counts as the
-    smallest. Rows that repeat both doc_id and text count as one and are cut alike.
+    ``count_as`` names it, the number of lines removed. A null text stays null and a
+    null doc_id counts as the smallest. Rows that repeat both doc_id and text count as
+    one and are cut alike. An empty table gives no rows.
     """
     lines = later_copies(docs.select("doc_id", "text"), min_words).groupBy("doc").agg(F.collect_set("line").alias("lines"))
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")).alias("doc"))

@@ -29,7 +29,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     ``docs`` has doc_id and text; a null text is an empty one. A long document's
     first piece takes the remainder, so that all others are full. One row per
-    piece: doc_id, piece, start (ids before it), length, ids_crc32.
+    piece: doc_id, piece, start (ids before it), length, ids_crc32. Repeated rows are
+    encoded each; an empty table gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

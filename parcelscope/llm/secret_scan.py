@@ -140,7 +140,8 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
 
     Appends the newly scanned contents to the ledger at ``ledger_path`` and
     returns (path, digest, spans) for every input row, repeated rows included. A
-    null content counts as empty; a null path is a path like any other.
+    null content counts as empty; a null path is a path like any other. No
+    versions give no rows.
     """
     spark, version = versions.sparkSession, rules_version(rules)
     digest = F.sha2(F.coalesce("content", F.lit("")), 256)

@@ -129,7 +129,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, common_from: int
     judged on the input texts. Null and empty texts have no words. Rows that
     repeat a doc_id do not count against each other; rows without a doc_id are
     left out, as they have no place in the order. Runs in ``common_from`` chunks of
-    documents or more (at most 255) are spread over all groups.
+    documents or more (at most 255) are spread over all groups. An empty table gives
+    no rows.
     """
     copies = exact_copies(docs)
     chunks = in_chunks(docs, copies)
