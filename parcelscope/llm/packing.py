@@ -124,14 +124,20 @@ def _placing(columns: list[str], capacity: int, turn: int, reopened: int) -> Cal
     return place
 
 
+# Input columns that bear the names of working columns, and what they are called meanwhile.
+OWN_NAMES = {"open": "_input_open", "_group": "_input_group"}
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000, reopened: int = 64) -> DataFrame:
     """Place each piece (column ``length``, at most ``capacity``) in a sequence.
 
     Returns the input columns with sequence_id and offset. Offsets within a
     sequence run from 0 without gaps. ``group_rows`` bounds what one task packs at
     a time; ``reopened`` is how many sequences a group gives up for each one it has
-    above its bound. No pieces give no sequences.
+    above its bound. No pieces give no sequences. Columns named sequence_id or
+    offset are replaced; all others stay as they are.
     """
+    pieces = pieces.drop("sequence_id", "offset").withColumnsRenamed(OWN_NAMES)
     columns = pieces.columns
     schema = pieces.withColumns(
         {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(False)}
@@ -152,4 +158,4 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 100_000, reo
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.drop("open")
+    return out.drop("open").withColumnsRenamed({v: k for k, v in OWN_NAMES.items()})

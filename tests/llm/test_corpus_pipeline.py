@@ -10,6 +10,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from parcelscope.llm import packing
 
 SCHEMA = "doc_id long, text string, lang string, source string, sequence_id string"
 
@@ -72,3 +73,13 @@ def test_packing_places_every_document(spark, location):
     for r in packed:
         filled[r.sequence_id] = filled.get(r.sequence_id, 0) + r.length
     assert max(filled.values()) <= 2048
+
+
+def test_packing_keeps_columns_that_bear_the_names_of_its_own(spark):
+    rows = [(i, 700 + i, f"open {i}", f"group {i}", "old", "old") for i in range(9)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, open string, _group string, sequence_id string, offset string")
+    packed = packing.pack(pieces)
+    assert packed.columns == ["doc_id", "length", "open", "_group", "sequence_id", "offset"]
+    found = packed.collect()
+    assert sorted((r.doc_id, r.open, r["_group"]) for r in found) == [(i, f"open {i}", f"group {i}") for i in range(9)]
+    assert len({r.sequence_id for r in found}) == 5
