@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from parcelscope.operators import bonus, facts
+from parcelscope.operators import bonus, facts, rank_intervals
 from parcelscope.plans import jobs
 from parcelscope.policy import COD, OPEN_RUNSHEET, PREPAID, SASC, VENDOR_RETURN, DEFAULT
 from parcelscope.sources.tables import load_tables
@@ -60,3 +60,16 @@ def test_ranges_agree_with_plain_resampling(spark, small_dir):
         good += p1 <= r.rank_low <= p10 and p90 <= r.rank_high <= p99
     assert good >= 0.95 * len(got)
     assert sorted(map(tuple, got)) == sorted(map(tuple, jobs.site_rank_intervals(spark, small_dir, seed=3).collect()))
+
+
+def test_parcels_are_drawn_about_once_and_independently():
+    times = rank_intervals._times_drawn(np.arange(20_000, dtype="int64") * 7919, 50)
+    assert times.shape == (20_000, 50)
+    assert abs(times.mean() - 1) < 0.01 and abs(times.var() - 1) < 0.02
+    assert np.abs(np.corrcoef(times.T) - np.eye(50)).max() < 0.05
+
+
+def test_rows_are_not_copied_per_resample(spark, small_dir):
+    af = facts.arrival_facts(load_tables(spark, small_dir))
+    sums = rank_intervals._resampled(af, "site_name", bonus.arrival_sums, 0, 200, DEFAULT)
+    assert "Generate" not in sums._jdf.queryExecution().executedPlan().toString()
