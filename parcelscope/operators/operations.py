@@ -234,21 +234,19 @@ def _scan_events(t: Tables, as_of: dt.date | None = None) -> DataFrame:
 
 def parcel_lifecycle(t: Tables) -> DataFrame:
     """One line per arrived parcel: first arrival, sites, attempts, signature, return, exceptions."""
-    # Distinct (waybill, kind, site, day) first: counts of distinct pairs become plain counts.
-    # Both aggregates below group within a waybill, so this is the only shuffle.
-    events = _scan_events(t).repartition("waybill").distinct()
+    def places(kind: str, *what: str) -> Column:
+        """The distinct places, or places and days, of a parcel's scans of one kind."""
+        return F.size(F.collect_set(F.when(F.col("kind") == kind, F.struct(*what)))).cast("long")
 
-    def n_distinct(kind: str, col: str) -> Column:
-        return F.count_distinct(F.when(F.col("kind") == kind, F.col(col)))
-
-    per_parcel = events.groupBy("waybill").agg(
+    # Few scans share a parcel, so they move as they are and are then summed up in one aggregate.
+    per_parcel = _scan_events(t).repartition("waybill").groupBy("waybill").agg(
         _has("arrival").alias("arrived"),
         F.min(F.when(F.col("kind") == "arrival", F.col("day"))).alias("first_arrival_date"),
-        n_distinct("arrival", "site").cast("long").alias("arrival_sites"),
-        F.sum(F.when(F.col("kind") == "attempt", 1).otherwise(0)).cast("long").alias("attempts"),
+        F.size(F.collect_set(F.when(F.col("kind") == "arrival", F.col("site")))).cast("long").alias("arrival_sites"),
+        places("attempt", "site", "day").alias("attempts"),
         F.min(F.when(F.col("kind") == "signed", F.col("day"))).alias("first_signed_date"),
         F.min(F.when(F.col("kind") == "returned", F.col("day"))).alias("first_return_date"),
-        F.sum(F.when(F.col("kind") == "issue", 1).otherwise(0)).cast("long").alias("issue_days"),
+        places("issue", "site", "day").alias("issue_days"),
     )
     return per_parcel.where("arrived").select(
         "waybill",

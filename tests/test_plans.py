@@ -59,3 +59,9 @@ def test_tables_stored_by_waybill_are_joined_without_a_shuffle(tables, tmp_path,
     again = read_bucketed(tables.site.sparkSession, small_dir, "by_waybill_again", str(tmp_path), buckets=4)
     assert exchanges(facts.arrival_facts(again)) == 0
     assert facts.arrival_facts(again).count() == facts.arrival_facts(tables).count()
+
+
+def test_parcel_lifecycle_sums_up_scans_in_one_aggregate(tables):
+    plan = operations.parcel_lifecycle(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate(keys=[waybill" in plan
+    assert " HashAggregate(" not in plan  # tables of all scans, one for each step, would lie in memory together
