@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
+from parcelscope.operators import dependencies
 from parcelscope.operators.dependencies import column_dependencies
 from parcelscope.plans import jobs
 from parcelscope.session import published
@@ -58,3 +59,23 @@ def test_job_publishes_the_breaks(spark, small_dir):
     pair = ["table_name", "determinant", "dependent"]
     sums = {tuple(r)[:3]: r.n for r in broken.groupBy(*pair).agg({"violations": "sum"}).toDF(*pair, "n").collect()}
     assert sums == {tuple(r)[:3]: r.violations for r in found.collect() if r.violations}
+
+
+def test_rows_move_once_per_determinant(spark):
+    rows = [(f"K{i % 40}" if i % 9 else None, f"S{i % 7}" if i % 5 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "waybill string, site string").repartition(3)
+    pairs = [(frozenset({"waybill"}), "site"), (frozenset({"waybill"}), None)]
+    found = dependencies._classes_in_place(df, pairs)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, dependencies._classes(df, pairs).collect()))
+    plan = dependencies._classes_in_place(df.sparkSession.read.schema(df.schema).parquet(f"{data_root()}/sf0.001/delivery.parquet"), pairs)
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("large_class", [0, 10**9])
+def test_large_classes_are_counted_alike(spark, monkeypatch, large_class):
+    monkeypatch.setattr(dependencies, "LARGE_CLASS", large_class)
+    rows = [{"a": i % 30, "b": i % 30 % 4, "c": i % 11} for i in range(400)] + [{"a": 3, "b": 9, "c": 0}]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "a int, b int, c int")
+    dependencies.shared_dir(spark)
+    held, _ = dependencies._held(df, 1)
+    assert {(",".join(sorted(x)), d, n) for (x, d), n in held.items()} == plainly(rows, ["a", "b", "c"], 1)
