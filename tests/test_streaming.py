@@ -20,7 +20,7 @@ from parcelscope.plans import jobs
 from parcelscope.sources.schema import GROWING_TABLES, SCHEMAS
 from parcelscope.sources.tables import load_tables
 from parcelscope.streaming.ingest import ingest_scan_tables
-from parcelscope.streaming.ledger import run_ledger_stream
+from parcelscope.streaming.ledger import LedgerStream, run_ledger_stream
 from parcelscope.streaming.runsheet import run_missort_alerts_stream, run_open_runsheet_stream
 
 from .conftest import data_root
@@ -131,3 +131,10 @@ def test_late_signature_and_amount_revise_past_days_from_state_alone(spark, tmp_
     assert ledger() == {"SASC KPI": (1, 1, 50), "Prepaid": (1, 1, 50), "Open Runsheet": (1, 1, 50)}
     add("amount", [(waybill, 12.0)], 4)
     assert ledger()["COD"] == (1, 1, 70)
+
+
+def test_first_batch_is_scored_once(spark, small_dir, tmp_path, monkeypatch):
+    scored, sums = [], LedgerStream._sums
+    monkeypatch.setattr(LedgerStream, "_sums", lambda self, rows: scored.append(rows) or sums(self, rows))
+    run_ledger_stream(spark, small_dir, str(tmp_path))
+    assert len(scored) == 1
