@@ -42,6 +42,12 @@ def test_large_tables_shuffle_once(tables):
     assert shuffles_above(operations.parcel_lifecycle(tables), "delivery") == [1]
 
 
+def test_facts_shuffle_tables_once_with_default_settings(tables):
+    tables.site.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    assert shuffles_above(facts.arrival_facts(tables), "arrival") == [1]
+    assert shuffles_above(facts.delivery_facts(tables), "delivery") == [1]
+
+
 def test_anomalies_read_each_table_at_most_twice(tables):
     found = quality.scan_anomalies(tables)
     assert [len(shuffles_above(found, t)) for t in ("arrival", "signed_scans", "return_scans", "delivery")] == [2, 2, 1, 1]

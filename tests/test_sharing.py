@@ -4,6 +4,7 @@ import hashlib
 import hmac
 import os
 
+import pyarrow.dataset as ds
 import pytest
 
 from parcelscope.operators import sharing
@@ -47,6 +48,8 @@ def test_copies_keep_rows_and_hide_names(spark, tmp_path):
         return token + ending
 
     for table in SCHEMAS:
+        written = next(ds.dataset(str(tmp_path / "a" / f"{table}.parquet")).get_fragments()).metadata
+        assert written.row_group(0).column(0).compression == "ZSTD"  # Snappy leaves tokens at full length
         columns = source[table].columns
         rows = [tuple(map(wanted, columns, row)) for row in source[table].collect()]
         assert sorted(map(repr, rows)) == sorted(repr(tuple(row)) for row in copy[table].collect())
