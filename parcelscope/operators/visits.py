@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.operators import bonus, facts
-from parcelscope.operators.common import bounded_broadcast
+from parcelscope.operators.common import bounded_broadcast, same
 from parcelscope.policy import DEFAULT, SASC, VENDOR_RETURN, Policy
 from parcelscope.sources.tables import Tables
 
 VISIT = ["waybill", "site_name", "arrival_date"]
 
 
-def scans_by_visit(t: Tables) -> DataFrame:
-    """Every signature and return with the visit it belongs to.
+def _visits_and_scans(t: Tables) -> DataFrame:
+    """Every arrival, signature and return with the visit it belongs to, a parcel's rows in one partition.
 
-    That is the latest visit of its parcel and site up to the scan's day, or the
-    earliest one if all are later; scans without any visit are left out. Visits and
-    scans are sorted together, so each scan finds its visit in one pass over the few
-    rows of its parcel. Columns: ``VISIT``, day, signed_time, pickup_site and
-    ``scan`` ('signed' or 'returned').
+    Visits and scans are sorted together, so each scan finds its visit in one pass over
+    the few rows of its parcel. Columns: ``VISIT``, day, cod, signed_time, pickup_site and
+    ``scan`` ('visit', 'signed' or 'returned').
     """
     sources = [
-        ("visit", t.arrival.select(*VISIT).distinct(), "site_name", "arrival_date", F.lit(None), F.lit(None)),
-        ("signed", t.signed, "site", "scan_date", F.col("signed_time"), F.lit(None)),
-        ("returned", t.returns, "site", "return_date", F.lit(None), F.col("pickup_site")),
+        ("visit", t.arrival, "site_name", "arrival_date", F.col("cod"), F.lit(None), F.lit(None)),
+        ("signed", t.signed, "site", "scan_date", F.lit(None), F.col("signed_time"), F.lit(None)),
+        ("returned", t.returns, "site", "return_date", F.lit(None), F.lit(None), F.col("pickup_site")),
     ]
     rows = reduce(
         DataFrame.unionByName,
@@ -41,18 +39,31 @@ def scans_by_visit(t: Tables) -> DataFrame:
                 "waybill",
                 F.col(site).alias("site_name"),
                 F.col(day).alias("day"),
-                F.when(F.lit(scan == "visit"), F.col(day)).alias("visit"),
                 F.lit(scan).alias("scan"),
+                cod.cast("double").alias("cod"),
                 signed_time.cast("timestamp_ntz").alias("signed_time"),
                 pickup_site.cast("string").alias("pickup_site"),
             )
-            for scan, df, site, day, signed_time, pickup_site in sources
+            for scan, df, site, day, cod, signed_time, pickup_site in sources
         ],
     )
+    is_visit = F.col("scan") == "visit"
+    visit = F.when(is_visit, F.col("day"))
     parcel = Window.partitionBy("waybill", "site_name")
-    up_to_now = parcel.orderBy("day", F.col("scan") != "visit").rowsBetween(Window.unboundedPreceding, 0)
-    own = F.coalesce(F.last("visit", ignorenulls=True).over(up_to_now), F.min("visit").over(parcel))
-    found = rows.withColumn("arrival_date", own).where("scan <> 'visit' and arrival_date is not null")
+    up_to_now = parcel.orderBy("day", ~is_visit).rowsBetween(Window.unboundedPreceding, 0)
+    own = F.coalesce(F.last(visit, ignorenulls=True).over(up_to_now), F.min(visit).over(parcel))
+    # All later steps group by waybill and more or join by waybill, so this is the only time that these rows move.
+    return rows.repartition("waybill").withColumn("arrival_date", F.when(is_visit, F.col("day")).otherwise(own))
+
+
+def scans_by_visit(t: Tables) -> DataFrame:
+    """Every signature and return with the visit it belongs to.
+
+    That is the latest visit of its parcel and site up to the scan's day, or the
+    earliest one if all are later; scans without any visit are left out. Columns:
+    ``VISIT``, day, signed_time, pickup_site and ``scan`` ('signed' or 'returned').
+    """
+    found = _visits_and_scans(t).where("scan <> 'visit' and arrival_date is not null")
     return found.select(*VISIT, "day", "signed_time", "pickup_site", "scan")
 
 
@@ -63,18 +74,23 @@ def visit_facts(t: Tables, policy: Policy = DEFAULT) -> DataFrame:
     senders, would score it differently, the greatest flag holds; a visit is COD if
     any of its arrival scans carries cash.
     """
-    own = scans_by_visit(t)
-    signed = own.where("scan = 'signed'").select(*VISIT, "signed_time", F.col("day").alias("signed_date"))
-    returned = own.where("scan = 'returned'").select(*VISIT, F.col("day").alias("return_date"), "pickup_site")
-    missorted = facts.wrong_sorted(t.issue_parcel, policy).withColumnRenamed("site", "site_name")
+    named = F.col("waybill").isNotNull() & F.col("site_name").isNotNull() & F.col("arrival_date").isNotNull()
+    # Repeated scans score a visit alike, so one of each is enough.
+    signed = F.when(F.col("scan") == "signed", F.struct("signed_time", F.col("day").alias("signed_date")))
+    returned = F.when(F.col("scan") == "returned", F.struct(F.col("day").alias("return_date"), "pickup_site"))
+    own = (
+        _visits_and_scans(t)
+        .where((F.col("scan") == "visit") | named)
+        .groupBy(*VISIT)
+        .agg(F.max("cod").alias("cod"), F.collect_set(signed).alias("signed"), F.collect_set(returned).alias("returned"))
+        .select(*VISIT, "cod", "returned", F.inline_outer("signed"))
+        .select(*VISIT, "cod", "signed_time", "signed_date", F.inline_outer("returned"))
+    )
+    missorted = facts.wrong_sorted(t.issue_parcel, policy).withColumnRenamed("waybill", "w_waybill")
     site = t.site.select(F.col("site").alias("site_name"), F.col("site").alias("site_key"), F.col("type").alias("site_type"))
     matches = (
-        t.arrival.groupBy(*VISIT)
-        .agg(F.max("cod").alias("cod"))
-        .join(t.sender.select("waybill", "sender"), "waybill", "left")
-        .join(missorted, ["waybill", "site_name"], "left")
-        .join(signed, VISIT, "left")
-        .join(returned, VISIT, "left")
+        own.join(t.sender.select("waybill", "sender"), "waybill", "left")
+        .join(missorted, (F.col("waybill") == F.col("w_waybill")) & same(F.col("site_name"), F.col("site")), "left")
         .join(bounded_broadcast(site, facts.SITE_BROADCAST_ROWS), "site_name", "left")
     )
     flags = facts.arrival_flag_columns(policy)

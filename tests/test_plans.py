@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from parcelscope.operators import facts, operations, quality
+from parcelscope.operators import facts, operations, quality, visits
 from parcelscope.session import RECOMMENDED_CONF
 from parcelscope.sources.bucketed import read_bucketed, write_bucketed
 from parcelscope.sources.tables import load_tables
@@ -48,6 +48,12 @@ def test_facts_shuffle_tables_once_with_default_settings(tables):
     assert shuffles_above(facts.delivery_facts(tables), "delivery") == [1]
 
 
+def test_visits_read_and_shuffle_each_table_once(tables):
+    tables.site.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    found = visits.visit_facts(tables)
+    assert [shuffles_above(found, t) for t in ("arrival", "signed_scans", "return_scans", "sender")] == [[1]] * 4
+
+
 def test_anomalies_read_each_table_at_most_twice(tables):
     found = quality.scan_anomalies(tables)
     assert [len(shuffles_above(found, t)) for t in ("arrival", "signed_scans", "return_scans", "delivery")] == [2, 2, 1, 1]

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from parcelscope.operators import visits
-from parcelscope.sources.schema import SCHEMAS
+from parcelscope.sources.schema import SCHEMAS, nullable_schema
 from parcelscope.sources.tables import tables_from_frames
 
 
@@ -59,3 +59,14 @@ def test_without_repeats_nothing_changes(spark):
     )
     found = visits.visit_pay_correction(visits.facts.arrival_facts(t), visits.visit_facts(t)).collect()
     assert len(found) == 2 and all(r.difference == 0 and r.current_payable > 0 for r in found)
+
+
+def test_scans_without_a_site_or_day_match_no_visit(spark):
+    """Such rows break what the tables promise; they score as if the scan were missing."""
+    arrivals = [("K1", None, june(5), 0.0, at(5)), ("K2", "A", None, 0.0, at(5)), ("K2", "A", june(6), 0.0, at(6))]
+    signed = [("K1", None, at(5), june(5)), ("K2", "A", at(6), june(6))]
+    frames = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    frames["arrival"] = spark.createDataFrame(arrivals, nullable_schema("arrival"))
+    frames["signed_scans"] = spark.createDataFrame(signed, nullable_schema("signed_scans"))
+    found = {(r.waybill, r.arrival_date): r.signed_time for r in visits.visit_facts(tables_from_frames(frames)).collect()}
+    assert found == {("K1", june(5)): None, ("K2", None): None, ("K2", june(6)): at(6)}
