@@ -1,8 +1,8 @@
 """Which of a user's columns hold what the model's columns hold, judged by their values.
 
 The comparison needs tables that are bound already and share parcels with the user's,
-such as last month's export. Names are not looked at. Every table is read twice, each
-time for one small sketch per column, so the work grows with the rows alone.
+such as last month's export. Names are not looked at. Every column is read twice, each
+time for one small sketch, so the work grows with the values alone.
 """
 
 from __future__ import annotations
@@ -21,39 +21,65 @@ SKETCH_BITS = 12
 
 KINDS = ("number", "text", "time")
 
-
-def _plain(text: Column) -> tuple[Column, Column]:
-    """A value as text that does not depend on its stored type, and whether it is a number, a time or text."""
-    text = F.trim(text)
-    # Casts that fail are slow, so only what looks like a number or a time is cast.
-    number = F.when(text.rlike(r"^[+-]?[0-9.]+(E[+-]?[0-9]+)?$"), text.try_cast("double"))
-    time = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp_ntz"))
-    kind = F.when(number.isNotNull(), "number").when(time.isNotNull(), "time").when(text.isNotNull(), "text")
-    return F.coalesce(number.cast("string"), time.cast("string"), text), kind
+# Code for many more columns at once grows too long to run fast.
+COLUMNS_AT_ONCE = 8
+
+
+def _stored(column: Column, dtype: str) -> tuple[Column, Column]:
+    """A value as text, and its kind as far as the column's type tells; texts may hold anything."""
+    if dtype in ("date", "timestamp", "timestamp_ntz"):
+        return column.cast("timestamp_ntz").cast("string"), F.when(column.isNotNull(), "time")
+    if dtype == "double":
+        return column.cast("string"), F.when(F.abs(column) < float("inf"), "number").when(column.isNotNull(), "text")
+    return F.trim(column.cast("string")), F.lit(None).cast("string")
+
+
+def _plain(value: Column, kind: Column) -> tuple[Column, Column]:
+    """A value of ``_stored`` as text that does not depend on its stored type, and whether it is a number, a time or text."""
+    # Casts and patterns are slow, so they only see texts that begin like a number or a time.
+    begins = kind.isNull() & (value >= "+") & (value < ":")
+    is_time = begins & (F.substring(value, 5, 1) == "-") & value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    time = F.when(is_time, value.try_cast("timestamp_ntz"))
+    number = F.when(begins & value.rlike(r"^[+-]?[0-9.]+(E[+-]?[0-9]+)?$"), value.try_cast("double"))
+    # What both columns test first is worked out once.
+    kind = F.when(time.isNotNull(), "time").when(kind.isNotNull(), kind).when(number.isNotNull(), "number").when(value.isNotNull(), "text")
+    return F.coalesce(time.cast("string"), number.cast("string"), value), kind
+
+
+def _sums(df: DataFrame, names: list[str], key: str | None) -> DataFrame:
+    """The ``_sketches`` of a few columns, without the table's name."""
+    types, place = dict(df.dtypes), {name: i for i, name in enumerate(dict.fromkeys([*names, *([key] if key else [])]))}
+    # Worked out once per row, and named by place, since names may hold anything.
+    cells = []
+    for name, i in place.items():
+        value, kind = _plain(*_stored(F.col(f"`{name}`"), types[name]))
+        cells += [value.alias(f"value{i}"), kind.alias(f"kind{i}")]
+    sums, columns = [], []
+    for i, name in enumerate(names):
+        value = F.col(f"value{i}")
+        if key is not None:
+            value = F.when(value.isNotNull(), F.xxhash64(f"value{place[key]}", value))
+        sums.append(F.theta_sketch_agg(value, SKETCH_BITS).alias(f"sketch{i}"))
+        sums += [F.count_if(F.col(f"kind{i}") == kind).alias(f"{kind}{i}") for kind in KINDS]
+        most = F.greatest(*[F.col(f"{kind}{i}") for kind in KINDS])
+        kind = F.coalesce(*[F.when((most > 0) & (F.col(f"{kind}{i}") == most), F.lit(kind)) for kind in KINDS])
+        columns.append(F.struct(F.lit(name).alias("column"), kind.alias("kind"), F.col(f"sketch{i}").alias("sketch")))
+    return df.select(*cells).agg(*sums).select(F.inline(F.array(*columns)))
 
 
 def _sketches(frames: Mapping[str, DataFrame], keys: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per column: (table, column, kind, sketch), from one pass over each table.
+    """One row per column: (table, column, kind, sketch), from one pass over each column.
 
     With ``keys``, a value counts together with its row's key, which tells columns apart
     that hold the same values for different parcels. Tables without a key are left out.
     """
     found = []
     for table, df in frames.items():
-        if keys is not None and table not in keys:
-            continue
-        key = F.lit(None) if keys is None else F.col(f"`{keys[table]}`")
-        cells = [F.struct(F.lit(name).alias("column"), F.col(f"`{name}`").cast("string").alias("value")) for name in df.columns]
-        found.append(df.select(F.lit(table).alias("table"), key.cast("string").alias("key"), F.inline(F.array(*cells))))
-    # A row per value, so that the plan does not grow with the columns; tasks keep one sketch per column.
-    value, kind = _plain(F.col("value"))
-    cells = reduce(DataFrame.unionByName, found).select("table", "column", "key", value.alias("value"), kind.alias("kind"))
-    if keys is not None:
-        cells = cells.withColumn("value", F.when(F.col("value").isNotNull(), F.xxhash64(_plain(F.col("key"))[0], "value")))
-    counts = [F.count_if(F.col("kind") == k) for k in KINDS]
-    most = F.greatest(*counts)
-    kind = F.coalesce(*[F.when((most > 0) & (n == most), F.lit(k)) for k, n in zip(KINDS, counts)])
-    return cells.groupBy("table", "column").agg(kind.alias("kind"), F.theta_sketch_agg("value", SKETCH_BITS).alias("sketch"))
+        if keys is None or table in keys:
+            for i in range(0, len(df.columns), COLUMNS_AT_ONCE):
+                sums = _sums(df, df.columns[i : i + COLUMNS_AT_ONCE], keys and keys[table])
+                found.append(sums.select(F.lit(table).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _compared(model: DataFrame, user: DataFrame) -> DataFrame:

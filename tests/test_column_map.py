@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelscope.operators.column_map import propose_column_map
+from parcelscope.operators.column_map import _sketches, propose_column_map
 from parcelscope.sources.schema import SCHEMAS
 
 
@@ -51,3 +51,21 @@ def test_nothing_in_common_gives_no_proposal(known, spark):
     strange = spark.createDataFrame([("other", 1.5), (None, None)], "a string, b double")
     for user in ({"t": strange}, {"t": strange.where("false")}):
         assert set(proposed(propose_column_map(known, user)).values()) == {(None, None, "none")}
+
+
+def test_values_are_summed_up_before_columns_become_rows(known):
+    for keys in (None, {"return_scans": "waybill", "site": "site"}):
+        plan = _sketches(known, keys)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.index("Generate") < plan.index("Aggregate")  # the plan's first lines are its last steps
+
+
+def test_types_and_spaces_do_not_matter(known):
+    """Numbers may be text, whole numbers or decimals."""
+    spark = known["site"].sparkSession
+    amount = spark.range(400).selectExpr("concat('K', id) waybill", "cast(id as double) cod")
+    for cod in ("cast(cast(cod as int) as string)", "cast(cod as bigint)", "cast(cod as decimal(9, 2))", "concat(' ', cod, ' ')"):
+        mine = amount.selectExpr("concat(waybill, ' ') a", f"{cod} b")
+        assert proposed(propose_column_map({"amount": amount}, {"dues": mine})) == {
+            ("amount", "waybill"): ("dues", "a", "sure"),
+            ("amount", "cod"): ("dues", "b", "sure"),
+        }
