@@ -2,8 +2,7 @@
 
 Every fact joins scans of the same parcel. Tables that are written once and read by many
 jobs are best stored in buckets of waybills: bucket k of one table then only ever meets
-bucket k of another. The joins use this where
-``spark.sql.requireAllClusterKeysForCoPartition`` is off, as ``build_session`` sets it.
+bucket k of another. The joins that build the facts have the waybill as their only key.
 """
 
 from __future__ import annotations
